@@ -48,6 +48,17 @@ def decoded_columns(struct_col: str = "m", fields=MESSAGE_FIELDS) -> list[Column
     return [F.col(f"{struct_col}.{name}").alias(name) for name in fields]
 
 
+def decode_into_columns(df, value: str = "value", keep=(), schema=MESSAGE):
+    """``keep`` columns plus the decoded message fields, parsing each value once.
+
+    The struct is expanded by a generator (``inline`` of a one-element array)
+    rather than by a projection: filters on the decoded fields then stay above
+    the parse, where a projection would let the optimizer push them below it
+    and repeat ``from_json`` once per filter.
+    """
+    return df.select(*keep, F.inline(F.array(decode_message(value, schema))))
+
+
 def encode_message(*cols) -> Column:
     """Serialise columns as one JSON object, writing nulls instead of omitting them."""
     names = cols or MESSAGE_FIELDS
@@ -62,16 +73,24 @@ def _member_type(doc: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
 
 
-def validation_reason(value) -> Column:
+def parsed_document(value) -> Column:
+    """The message text parsed as a variant; null when it is not valid JSON."""
+    return F.try_parse_json(as_col(value).cast("string"))
+
+
+def validation_reason(value, doc=None) -> Column:
     """First reason a message fails validation, or ``ok``.
 
     ``not_utf8``: the bytes are not valid UTF-8. ``not_json_object``: not exactly
     one JSON object. ``missing_video_id``: no string member named ``video_id``.
     ``bad_counter``: a present, non-null counter that is not a 64-bit JSON integer.
+    Pass ``doc`` (a column holding ``parsed_document(value)``, computed in an
+    earlier projection) so that the JSON is parsed once per record.
     """
     raw = as_col(value).cast("string")
-    doc = F.try_parse_json(raw)
-    kind = F.schema_of_variant(doc)
+    doc = parsed_document(value) if doc is None else as_col(doc)
+    # Valid JSON whose first non-blank character is "{" is an object.
+    is_object = raw.rlike(r"^\s*\{")
     vid = _member_type(doc, "video_id")
 
     def bad(counter: str) -> Column:
@@ -80,7 +99,7 @@ def validation_reason(value) -> Column:
 
     return (
         F.when(~F.is_valid_utf8(raw), F.lit(NOT_UTF8))
-        .when(doc.isNull() | ~kind.startswith("OBJECT"), F.lit(NOT_JSON_OBJECT))
+        .when(doc.isNull() | ~is_object, F.lit(NOT_JSON_OBJECT))
         .when(vid.isNull() | (vid != "STRING"), F.lit(MISSING_VIDEO_ID))
         .when(bad("viewCount") | bad("likeCount"), F.lit(BAD_COUNTER))
         .otherwise(F.lit(OK))

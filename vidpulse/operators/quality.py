@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import (
-    decode_message,
-    decoded_columns,
     hour_bucket,
     parse_observed,
     parse_published,
     seconds_between,
     validation_reason,
 )
+from vidpulse.functions.messages import decode_into_columns, parsed_document
 from vidpulse.functions.messages import OK
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 
 
 def decode_topic(topic: DataFrame, keep: list[str]) -> DataFrame:
     """Topic records with the seven message columns decoded from ``value``."""
-    return topic.select(*keep, decode_message("value").alias("m")).select(*keep, *decoded_columns("m"))
+    return decode_into_columns(topic, "value", keep)
 
 
 def with_reason(topic: DataFrame) -> DataFrame:
-    return topic.withColumn("reason", validation_reason("value"))
+    """Add the validation ``reason``; the JSON is parsed once, in its own projection."""
+    parsed = topic.withColumn("_doc", parsed_document("value"))
+    return parsed.withColumn("reason", validation_reason("value", "_doc")).drop("_doc")
 
 
 def message_validation_report(topic: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def message_validation_report(topic: DataFrame) -> DataFrame:
 
 def quarantined(topic: DataFrame) -> DataFrame:
     """Records that fail validation, with their text (invalid bytes as U+FFFD) and reason."""
-    flagged = with_reason(topic).where(F.col("reason") != OK)
+    flagged = (topic if "reason" in topic.columns else with_reason(topic)).where(F.col("reason") != OK)
     return flagged.select(
         "kafka_partition",
         "kafka_offset",
@@ -50,6 +51,27 @@ def well_formed(topic: DataFrame) -> DataFrame:
     return decode_topic(with_reason(topic).where(F.col("reason") == OK), keep)
 
 
+def split_topic(topic: DataFrame, bronze_path: str, quarantine_path: str) -> None:
+    """Write well-formed records to Bronze and the others, with their reason, to quarantine.
+
+    Records are classified once and kept (memory, spilling to disk) for the two
+    writes; each record lands in exactly one of the two tables. Lost cached
+    blocks are recomputed from the source, so an executor loss costs time, not
+    rows.
+    """
+    from pyspark import StorageLevel
+
+    classified = with_reason(topic).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good = decode_into_columns(classified.where(F.col("reason") == OK))
+        good.withColumn("processing_time", F.current_timestamp()).write.mode(
+            "errorifexists"
+        ).parquet(bronze_path)
+        quarantined(classified).write.mode("errorifexists").parquet(quarantine_path)
+    finally:
+        classified.unpersist()
+
+
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:
     """Failing rows per check; all ten checks are always listed.
 
@@ -196,13 +218,19 @@ def heavy_hitter_videos(topic: DataFrame, threshold: float = 0.0075) -> DataFram
     return shares.where(F.col("share_estimate") >= threshold)
 
 
-def approx_distinct_videos_per_hour(topic: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct videos per observation hour."""
+def approx_distinct_videos_per_hour(topic: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct videos per observation hour.
+
+    Each task keeps one DataSketches HLL sketch per hour (``2^lg_k`` registers at
+    most, sparse while the hour is small), and sketches are merged after the
+    shuffle: the cost per hour is fixed, whatever the volume. ``lg_k`` 14 gives
+    a relative standard error of about 0.8%.
+    """
     decoded = decode_topic(topic.select("value"), [])
     observed = parse_observed("ingested_at")
     kept = decoded.where(F.col("video_id").isNotNull() & observed.isNotNull())
     return kept.groupBy(hour_bucket(observed).alias("hour")).agg(
-        F.approx_count_distinct("video_id", rsd).cast("double").alias("videos_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).cast("double").alias("videos_estimate")
     )
 
 

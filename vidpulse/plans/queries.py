@@ -15,14 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.functions import decode_message, decoded_columns, encode_message
+from vidpulse.functions import encode_message
+from vidpulse.functions.messages import decode_into_columns
 from vidpulse.operators import chart, channels, gold, growth, quality, regions, responses, snapshots
 from vidpulse.operators.observations import view_growth as _view_growth
 from vidpulse.plans import jobs
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 from vidpulse.session import use_utc, work_dir
-from vidpulse.sources.messages import TopicSource, write_messages
+from vidpulse.sources.messages import TopicSource, spread, write_messages
 from vidpulse.sources.tables import compact_table, overwrite_table, read_table
 from vidpulse.streaming import ingest, state
 
@@ -38,8 +39,18 @@ def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, name))
 
 
-def topic(sf_dir: str) -> TopicSource:
-    return TopicSource(fmt="parquet", path=table_path(sf_dir, "topic_messages"))
+def topic(spark: SparkSession, sf_dir: str) -> TopicSource:
+    """The topic dump as a stream source, spread over the session's cores."""
+    return TopicSource(
+        fmt="parquet",
+        path=table_path(sf_dir, "topic_messages"),
+        spread=spark.sparkContext.defaultParallelism,
+    )
+
+
+def load_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The topic dump as a batch, spread over the cores before decoding."""
+    return spread(load(spark, sf_dir, "topic_messages"))
 
 
 def _lake_with_silver(spark: SparkSession, sf_dir: str, name: str) -> Lake:
@@ -178,12 +189,12 @@ def encode_bronze_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     bronze = load(spark, sf_dir, "bronze_history").select(*MESSAGE_FIELDS)
     write_messages(bronze.select(encode_message().alias("value")), TopicSource(fmt="text", path=folder))
     published = spark.read.text(folder)
-    return published.select(decode_message("value").alias("m"), "value").select(*decoded_columns("m"), "value")
+    return decode_into_columns(published, "value", ["value"]).select(*MESSAGE_FIELDS, "value")
 
 
 def replay_messages_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.decode_topic(
-        load(spark, sf_dir, "topic_messages"), ["kafka_partition", "kafka_offset", "broker_time"]
+        load_topic(spark, sf_dir), ["kafka_partition", "kafka_offset", "broker_time"]
     )
 
 
@@ -212,7 +223,7 @@ def append_widened_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def ingest_bronze_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "ingest_bronze_stream"))
-    ingest.ingest_bronze(spark, topic(sf_dir), lake.bronze, lake.checkpoint("bronze"), BATCH).awaitTermination()
+    ingest.ingest_bronze(spark, topic(spark, sf_dir), lake.bronze, lake.checkpoint("bronze"), BATCH).awaitTermination()
     return read_table(spark, lake.bronze)
 
 
@@ -226,50 +237,50 @@ def stream_bodies_to_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_dedup_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_dedup_snapshots"))
-    ingest.ingest_deduplicated(spark, topic(sf_dir), lake.bronze, lake.checkpoint("dedup"), BATCH).awaitTermination()
+    ingest.ingest_deduplicated(spark, topic(spark, sf_dir), lake.bronze, lake.checkpoint("dedup"), BATCH).awaitTermination()
     return read_table(spark, lake.bronze).select(*MESSAGE_FIELDS)
 
 
 def stream_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_latest_state"))
-    state.latest_state(spark, topic(sf_dir), lake.table("latest"), lake.checkpoint("latest"), BATCH).awaitTermination()
+    state.latest_state(spark, topic(spark, sf_dir), lake.table("latest"), lake.checkpoint("latest"), BATCH).awaitTermination()
     return state.read_latest_state(spark, lake.table("latest"))
 
 
 def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_silver_upsert"))
-    state.silver_upsert(spark, topic(sf_dir), lake.table("silver_changes"), lake.checkpoint("silver"), BATCH).awaitTermination()
+    state.silver_upsert(spark, topic(spark, sf_dir), lake.table("silver_changes"), lake.checkpoint("silver"), BATCH).awaitTermination()
     return state.read_streamed_silver(spark, load(spark, sf_dir, "silver_current"), lake.table("silver_changes"))
 
 
 def stream_channel_running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_channel_running_max"))
     state.channel_running_max(
-        spark, topic(sf_dir), lake.table("channel_pairs"), lake.checkpoint("channel"), BATCH
+        spark, topic(spark, sf_dir), lake.table("channel_pairs"), lake.checkpoint("channel"), BATCH
     ).awaitTermination()
     return state.read_channel_running_max(spark, lake.table("channel_pairs"))
 
 
 def stream_messages_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_messages_per_hour"))
-    state.messages_per_hour(spark, topic(sf_dir), lake.table("hour_pairs"), lake.checkpoint("hours"), BATCH).awaitTermination()
+    state.messages_per_hour(spark, topic(spark, sf_dir), lake.table("hour_pairs"), lake.checkpoint("hours"), BATCH).awaitTermination()
     return state.read_messages_per_hour(spark, lake.table("hour_pairs"))
 
 
 def stream_channel_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_channel_hourly"))
-    state.channel_hourly(spark, topic(sf_dir), lake.table("channel_hours"), lake.checkpoint("channel_hours"), BATCH).awaitTermination()
+    state.channel_hourly(spark, topic(spark, sf_dir), lake.table("channel_hours"), lake.checkpoint("channel_hours"), BATCH).awaitTermination()
     return state.read_channel_hourly(spark, lake.table("channel_hours"))
 
 
 def stream_view_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
     lake = Lake(work_dir(spark, "stream_view_growth"))
-    state.hourly_views(spark, topic(sf_dir), lake.table("video_hours"), lake.checkpoint("video_hours"), BATCH).awaitTermination()
+    state.hourly_views(spark, topic(spark, sf_dir), lake.table("video_hours"), lake.checkpoint("video_hours"), BATCH).awaitTermination()
     return state.read_view_growth(spark, lake.table("video_hours"))
 
 
 def stream_late_records(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.late_records(load(spark, sf_dir, "topic_messages"))
+    return quality.late_records(load_topic(spark, sf_dir))
 
 
 # Reports over Bronze ------------------------------------------------------------
@@ -367,16 +378,13 @@ def channel_name_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def message_validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.message_validation_report(load(spark, sf_dir, "topic_messages"))
+    return quality.message_validation_report(load_topic(spark, sf_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the topic: well-formed records to Bronze, the rest to a quarantine table."""
     lake = Lake(work_dir(spark, "quarantine_bad_messages"))
-    records = load(spark, sf_dir, "topic_messages")
-    good = quality.well_formed(records).select(*MESSAGE_FIELDS).withColumn("processing_time", F.current_timestamp())
-    overwrite_table(good, lake.bronze)
-    overwrite_table(quality.quarantined(records), lake.table("quarantine"))
+    quality.split_topic(load_topic(spark, sf_dir), lake.bronze, lake.table("quarantine"))
     return read_table(spark, lake.table("quarantine"))
 
 
@@ -385,11 +393,11 @@ def bronze_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def duplicate_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.duplicate_messages(load(spark, sf_dir, "topic_messages"))
+    return quality.duplicate_messages(load_topic(spark, sf_dir))
 
 
 def late_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.late_messages(load(spark, sf_dir, "topic_messages"))
+    return quality.late_messages(load_topic(spark, sf_dir))
 
 
 def bad_publication_times(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -405,11 +413,11 @@ def poll_health_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def heavy_hitter_videos(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.heavy_hitter_videos(load(spark, sf_dir, "topic_messages"))
+    return quality.heavy_hitter_videos(load_topic(spark, sf_dir))
 
 
 def approx_distinct_videos_per_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return quality.approx_distinct_videos_per_hour(load(spark, sf_dir, "topic_messages"))
+    return quality.approx_distinct_videos_per_hour(load_topic(spark, sf_dir))
 
 
 # Regions -------------------------------------------------------------------------

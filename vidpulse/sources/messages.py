@@ -22,6 +22,9 @@ class TopicSource:
     ``fmt`` is ``kafka``, ``parquet`` (a folder of record files) or ``text`` (one
     message per line). ``start`` is the Kafka starting offset of a fresh stream;
     folders always deliver every file present, then each new file once.
+    ``spread`` redistributes the raw records of a stream over that many tasks
+    before decoding, for sources that arrive in fewer, larger files than there
+    are cores (a Kafka source gets the same from its ``minPartitions`` option).
     """
 
     fmt: str
@@ -29,6 +32,7 @@ class TopicSource:
     options: dict = field(default_factory=dict)
     start: str = "latest"
     max_files_per_trigger: int | None = None
+    spread: int | None = None
 
 
 def _kafka_columns(df: DataFrame) -> DataFrame:
@@ -66,7 +70,20 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
             .load()
         )
         return _kafka_columns(df)
-    return stream_files(spark, source.path, source.fmt, source.max_files_per_trigger)
+    records = stream_files(spark, source.path, source.fmt, source.max_files_per_trigger)
+    return records.repartition(source.spread) if source.spread else records
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over ``partitions`` tasks when the input has fewer.
+
+    A topic dump in one large file (one Parquet row group) is read by one task;
+    the JSON decoding that follows is the costly part, so the raw records are
+    spread first. Inputs that already have enough partitions are left alone,
+    so this adds no shuffle at cluster scale.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
 def stream_files(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidpulse.functions import decode_message, decoded_columns, parse_observed
+from vidpulse.functions import parse_observed
+from vidpulse.functions.messages import decode_into_columns
 from vidpulse.operators.responses import bodies_to_snapshots
 from vidpulse.schemas import MESSAGE_FIELDS
 from vidpulse.session import use_utc
@@ -24,9 +25,9 @@ from vidpulse.sources.responses import read_bodies_stream
 def decode_records(records: DataFrame) -> DataFrame:
     """The seven message columns decoded from each record's ``value``.
 
-    JSON is parsed once into a struct, then flattened in a second projection.
+    JSON is parsed once per record (see ``decode_into_columns``).
     """
-    return records.select(decode_message("value").alias("m")).select(*decoded_columns("m"))
+    return decode_into_columns(records)
 
 
 def to_bronze(records: DataFrame) -> DataFrame:
