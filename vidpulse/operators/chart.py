@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import day_bucket, hour_bucket, parse_observed, parse_published
-from vidpulse.operators.observations import observations, with_previous
+from vidpulse.operators.observations import observations
+from vidpulse.operators.sequences import previous_row, running_sum
 
 
 def chart_tenure(bronze: DataFrame) -> DataFrame:
@@ -43,8 +44,13 @@ def chart_positions(bronze: DataFrame) -> DataFrame:
 
 
 def position_changes(bronze: DataFrame) -> DataFrame:
-    """Moves between a video's consecutive chart snapshots (positive means up)."""
-    prev = with_previous(chart_positions(bronze), "video_id", "ingested_at", ["position"])
+    """Moves between a video's consecutive chart snapshots (positive means up).
+
+    The previous snapshot comes from a segmented scan per video and UTC day.
+    """
+    positions = chart_positions(bronze)
+    day = F.substring("ingested_at", 1, 10)
+    prev = previous_row(positions, "video_id", ["ingested_at"], ["ingested_at", "position"], day)
     return prev.where(F.col("prev_ingested_at").isNotNull()).select(
         "video_id",
         "ingested_at",
@@ -64,18 +70,17 @@ def new_entries_per_hour(bronze: DataFrame) -> DataFrame:
 def chart_runs(bronze: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Continuous runs on the chart; a gap of more than ``gap_seconds`` starts a new run.
 
-    The per-video window runs over distinct observation times, and the final
-    grouping reuses the window's partitioning on ``video_id`` (no extra shuffle).
+    Works on distinct observation times. The previous time and the run number
+    come from a segmented scan per video and UTC day (see ``sequences``), so a
+    video that is on every poll is split over its days.
     """
     times = observations(bronze).select("video_id", "observed").distinct()
-    w = Window.partitionBy("video_id").orderBy("observed")
-    gap = F.unix_seconds("observed") - F.unix_seconds(F.lag("observed").over(w))
-    starts = times.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "run_number",
-        F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
-    )
-    return numbered.groupBy("video_id", "run_number").agg(
+    day = day_bucket("observed")
+    prev = previous_row(times, "video_id", ["observed"], ["observed"], day)
+    gap = F.unix_seconds("observed") - F.unix_seconds("prev_observed")
+    starts = prev.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    numbered = running_sum(starts, "video_id", ["observed"], "_start", day, "run_number")
+    return numbered.groupBy("video_id", F.col("run_number").cast("int").alias("run_number")).agg(
         F.min("observed").alias("run_start"),
         F.max("observed").alias("run_end"),
         F.count("*").alias("observations"),
@@ -88,25 +93,22 @@ def video_title_history(bronze: DataFrame) -> DataFrame:
     Rows are ordered by observation time, then title and channel (nulls last).
     Repeated (time, title, channel) rows cannot start a version, so they are
     collapsed first; a version starts where the pair differs (null-safe) from
-    the previous row.
+    the previous row. The previous row and the version number come from a
+    segmented scan per video and UTC day; only the version starts (few per
+    video) meet in the final per-video window.
     """
     rows = observations(bronze).select("video_id", "observed", "title", "channel").distinct()
-    w = Window.partitionBy("video_id").orderBy(
-        "observed", F.col("title").asc_nulls_last(), F.col("channel").asc_nulls_last()
-    )
-    same = F.lag("title").over(w).eqNullSafe(F.col("title")) & F.lag("channel").over(w).eqNullSafe(
-        F.col("channel")
-    )
-    first_row = F.lag("observed").over(w).isNull()
-    marked = rows.withColumn("_new", F.when(first_row | ~same, 1).otherwise(0))
-    versioned = marked.withColumn(
-        "version", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")
-    ).where(F.col("_new") == 1)
+    day = day_bucket("observed")
+    order = [F.col("observed").asc(), F.col("title").asc_nulls_last(), F.col("channel").asc_nulls_last()]
+    prev = previous_row(rows, "video_id", order, ["observed", "title", "channel"], day)
+    same = F.col("prev_title").eqNullSafe(F.col("title")) & F.col("prev_channel").eqNullSafe(F.col("channel"))
+    marked = prev.withColumn("_new", F.when(F.col("prev_observed").isNull() | ~same, 1).otherwise(0))
+    versioned = running_sum(marked, "video_id", order, "_new", day, "version").where(F.col("_new") == 1)
     wv = Window.partitionBy("video_id").orderBy("version")
     nxt = F.lead("observed").over(wv)
     return versioned.select(
         "video_id",
-        "version",
+        F.col("version").cast("int").alias("version"),
         "title",
         "channel",
         F.col("observed").alias("valid_from"),

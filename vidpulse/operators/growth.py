@@ -17,6 +17,7 @@ from vidpulse.operators.observations import (
     view_growth,
     with_previous,
 )
+from vidpulse.operators.sequences import previous_row
 
 
 def daily_view_gain(bronze: DataFrame) -> DataFrame:
@@ -122,10 +123,14 @@ def views_trend_slope(bronze: DataFrame) -> DataFrame:
 
 
 def counter_regressions(bronze: DataFrame) -> DataFrame:
-    """Observations where a video's cumulative views went down from the previous one."""
+    """Observations where a video's cumulative views went down from the previous one.
+
+    The previous observation comes from a segmented scan per video and UTC day.
+    """
     obs = observations(bronze, require_views=True)
     points = obs.groupBy("video_id", "ingested_at").agg(F.max("viewCount").alias("views"))
-    prev = with_previous(points, "video_id", "ingested_at", ["views"])
+    day = F.substring("ingested_at", 1, 10)
+    prev = previous_row(points, "video_id", ["ingested_at"], ["ingested_at", "views"], day)
     return prev.where(F.col("views") < F.col("prev_views")).select(
         "video_id",
         "ingested_at",
