@@ -25,6 +25,13 @@ def _order(cols: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in cols]
 
 
+def _join_carry(local: DataFrame, carry: DataFrame, key: str) -> DataFrame:
+    """Left join on (key, segment); a null key matches the null key."""
+    c = carry.withColumnRenamed(key, "_carry_key").withColumnRenamed(SEGMENT, "_carry_segment")
+    cond = local[key].eqNullSafe(c["_carry_key"]) & (local[SEGMENT] == c["_carry_segment"])
+    return local.join(c, cond, "left").drop("_carry_key", "_carry_segment")
+
+
 def previous_row(
     df: DataFrame,
     key: str,
@@ -51,7 +58,7 @@ def previous_row(
     lasts = local.where("_is_last").select(key, SEGMENT, *[F.col(c).alias(f"_last_{c}") for c in cols])
     wc = Window.partitionBy(key).orderBy(SEGMENT)
     carry = lasts.select(key, SEGMENT, *[F.lag(f"_last_{c}").over(wc).alias(f"_carry_{c}") for c in cols])
-    joined = local.join(carry, [key, SEGMENT], "left")
+    joined = _join_carry(local, carry, key)
     out = joined.withColumns(
         {
             f"{prefix}{c}": F.when(F.col("_first"), F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}"))
@@ -83,5 +90,5 @@ def running_sum(
     totals = seg.groupBy(key, SEGMENT).agg(F.sum(value).alias("_total"))
     wc = Window.partitionBy(key).orderBy(SEGMENT).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(key, SEGMENT, F.coalesce(F.sum("_total").over(wc), F.lit(0)).alias("_before"))
-    joined = local.join(carry, [key, SEGMENT], "left")
+    joined = _join_carry(local, carry, key)
     return joined.withColumn(name, F.col("_local") + F.col("_before")).drop("_local", "_before", SEGMENT)
