@@ -174,3 +174,16 @@ def test_refresh_all_leaves_gold_untouched_when_silver_fails(spark, scratch):
     assert sorted(os.listdir(lake.gold("channel_performance").replace("file:", ""))) == gold_files
     again = jobs.refresh_all(spark, f"{data_dir('odd')}/bronze_history.parquet", lake, NOW)
     assert again == counts
+
+
+def test_title_history_merge_equals_full_rebuild(spark, scratch):
+    from vidpulse.operators.chart import video_title_history
+
+    bronze_all = bronze(spark, "sf0.01")
+    cut = dt.datetime(2025, 6, 20, tzinfo=dt.timezone.utc)
+    history_path = os.path.join(scratch, "history")
+    jobs.write_title_history(spark, bronze_all.where(F.col("processing_time") <= F.lit(cut)), history_path)
+    jobs.merge_title_history(spark, f"{data_dir('sf0.01')}/bronze_history.parquet", history_path, cut)
+    got = read_table(spark, history_path).drop("bucket")
+    want = video_title_history(bronze_all)
+    assert rows(got, want.columns) == rows(want, want.columns)

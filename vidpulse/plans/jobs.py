@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import day_bucket, parse_observed
-from vidpulse.operators import gold, snapshots
+from vidpulse.operators import chart, gold, snapshots
 from vidpulse.operators.responses import bodies_to_snapshots
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE_FIELDS, GOLD_TABLES
@@ -212,3 +212,53 @@ def partition_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataF
     dated.write.mode("errorifexists").partitionBy("observed_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*bronze.columns, F.col("observed_date").cast("date"))
+
+
+HISTORY_BUCKETS = 64
+
+
+def _history_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
+
+
+def write_title_history(
+    spark: SparkSession, bronze: DataFrame, history_path: str, buckets: int = HISTORY_BUCKETS
+) -> None:
+    """Build the title history from Bronze, stored in ``buckets`` hash buckets of video_id."""
+    use_utc(spark)
+    history = chart.video_title_history(bronze).withColumn("bucket", _history_bucket(buckets))
+    history.write.mode("errorifexists").partitionBy("bucket").parquet(history_path)
+
+
+def merge_title_history(
+    spark: SparkSession,
+    bronze_path: str,
+    history_path: str,
+    since: dt.datetime,
+    buckets: int = HISTORY_BUCKETS,
+) -> None:
+    """Merge the Bronze rows written after ``since`` into the title history.
+
+    The videos with new rows get their history recomputed from all their Bronze
+    rows, which closes their previous current version and also places rows that
+    arrived late; every other video keeps its rows. Only the hash buckets of
+    those videos are rewritten, with a dynamic partition overwrite, which
+    stages the new files and swaps the buckets when the job commits.
+    """
+    use_utc(spark)
+    bronze = read_table(spark, bronze_path, merge_schema=True).select(*BRONZE_FIELDS)
+    fresh = bronze.where(F.col("processing_time") > F.lit(since).cast("timestamp"))
+    touched = chart.observations(fresh).select("video_id").distinct()
+    recomputed = chart.video_title_history(bronze.join(touched, "video_id", "left_semi")).withColumn(
+        "bucket", _history_bucket(buckets)
+    )
+    existing = read_table(spark, history_path)
+    rewritten = touched.select(_history_bucket(buckets).alias("bucket")).distinct()
+    kept = existing.join(rewritten, "bucket", "left_semi").join(touched, "video_id", "left_anti")
+    (
+        kept.unionByName(recomputed)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("bucket")
+        .parquet(history_path)
+    )

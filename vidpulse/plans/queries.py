@@ -24,7 +24,7 @@ from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 from vidpulse.session import use_utc, work_dir
 from vidpulse.sources.messages import TopicSource, spread, write_messages
-from vidpulse.sources.tables import compact_table, overwrite_table, read_table
+from vidpulse.sources.tables import compact_catalog_table, overwrite_table, read_table
 from vidpulse.streaming import ingest, state
 
 BATCH = {"availableNow": True}
@@ -202,9 +202,13 @@ def replay_messages_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    folder = work_dir(spark, "compact_bronze")
-    target = compact_table(spark, table_path(sf_dir, "bronze_history"), f"{folder}/bronze")
-    return read_table(spark, target)
+    """Register Bronze as a catalog table, compact it, and read it back by name."""
+    lake = Lake(work_dir(spark, "compact_bronze"))
+    overwrite_table(load(spark, sf_dir, "bronze_history"), lake.bronze)
+    name = "bronze_" + lake.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{lake.bronze}'")
+    compact_catalog_table(spark, name)
+    return spark.table(name)
 
 
 def partition_bronze_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -315,7 +319,10 @@ def chart_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def video_title_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return chart.video_title_history(load(spark, sf_dir, "bronze_history"))
+    """Build the bucketed title history table; later batches merge into it."""
+    lake = Lake(work_dir(spark, "video_title_history"))
+    jobs.write_title_history(spark, load(spark, sf_dir, "bronze_history"), lake.table("title_history"))
+    return read_table(spark, lake.table("title_history")).drop("bucket")
 
 
 def daily_view_gain(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ only one writer may append at a time.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -103,3 +104,26 @@ def compact_table(
 def switch_table_location(spark: SparkSession, table: str, location: str) -> None:
     """Point a catalog table at a new folder in one metadata operation."""
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder a catalog table reads."""
+    info = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
+    return info["data_type"]
+
+
+def compact_catalog_table(
+    spark: SparkSession, table: str, target_file_bytes: int = 256 * 1024 * 1024
+) -> str:
+    """Compact a catalog table's files into a sibling folder, then switch the table to it.
+
+    Readers that resolve the table by name see either the old folder or the new
+    one: the switch is a single catalog update, and the old folder is left in
+    place for readers that already listed it (remove it once they are done).
+    """
+    source = table_location(spark, table).rstrip("/")
+    target = f"{source}-compacted-{uuid.uuid4().hex[:12]}"
+    compact_table(spark, source, target, target_file_bytes)
+    switch_table_location(spark, table, target)
+    return target
