@@ -27,7 +27,7 @@ def _frame(spark):
 
 def test_previous_row_matches_window(spark):
     df = _frame(spark)
-    got = previous_row(df, "key", ["t"], ["t", "label"], F.floor(F.col("t") / 50))
+    got = previous_row(df, "key", ["t"], ["t", "label"], F.floor(F.col("t") / 50), null_safe=True)
     w = Window.partitionBy("key").orderBy("t")
     want = df.withColumns({"prev_t": F.lag("t").over(w), "prev_label": F.lag("label").over(w)})
     cols = ["key", "t", "flag", "label", "prev_t", "prev_label"]
@@ -36,7 +36,7 @@ def test_previous_row_matches_window(spark):
 
 def test_running_sum_matches_window(spark):
     df = _frame(spark)
-    got = running_sum(df, "key", ["t"], "flag", F.floor(F.col("t") / 50), "total")
+    got = running_sum(df, "key", ["t"], "flag", F.floor(F.col("t") / 50), "total", null_safe=True)
     w = Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.withColumn("total", F.sum("flag").over(w))
     cols = ["key", "t", "flag", "total"]

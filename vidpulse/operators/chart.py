@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions import day_bucket, hour_bucket, parse_observed, parse_published
 from vidpulse.operators.observations import observations
 from vidpulse.operators.sequences import previous_row, running_sum
+from vidpulse.session import materialize
 
 
 def chart_tenure(bronze: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def position_changes(bronze: DataFrame) -> DataFrame:
 
     The previous snapshot comes from a segmented scan per video and UTC day.
     """
-    positions = chart_positions(bronze)
+    positions = materialize(chart_positions(bronze))
     day = F.substring("ingested_at", 1, 10)
     prev = previous_row(positions, "video_id", ["ingested_at"], ["ingested_at", "position"], day)
     return prev.where(F.col("prev_ingested_at").isNotNull()).select(
@@ -74,11 +75,11 @@ def chart_runs(bronze: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     come from a segmented scan per video and UTC day (see ``sequences``), so a
     video that is on every poll is split over its days.
     """
-    times = observations(bronze).select("video_id", "observed").distinct()
+    times = materialize(observations(bronze).select("video_id", "observed").distinct())
     day = day_bucket("observed")
     prev = previous_row(times, "video_id", ["observed"], ["observed"], day)
     gap = F.unix_seconds("observed") - F.unix_seconds("prev_observed")
-    starts = prev.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0))
+    starts = materialize(prev.withColumn("_start", F.when(gap.isNull() | (gap > gap_seconds), 1).otherwise(0)))
     numbered = running_sum(starts, "video_id", ["observed"], "_start", day, "run_number")
     return numbered.groupBy("video_id", F.col("run_number").cast("int").alias("run_number")).agg(
         F.min("observed").alias("run_start"),
@@ -97,12 +98,12 @@ def video_title_history(bronze: DataFrame) -> DataFrame:
     segmented scan per video and UTC day; only the version starts (few per
     video) meet in the final per-video window.
     """
-    rows = observations(bronze).select("video_id", "observed", "title", "channel").distinct()
+    rows = materialize(observations(bronze).select("video_id", "observed", "title", "channel").distinct())
     day = day_bucket("observed")
-    order = [F.col("observed").asc(), F.col("title").asc_nulls_last(), F.col("channel").asc_nulls_last()]
+    order = ["observed", "title", "channel"]
     prev = previous_row(rows, "video_id", order, ["observed", "title", "channel"], day)
     same = F.col("prev_title").eqNullSafe(F.col("title")) & F.col("prev_channel").eqNullSafe(F.col("channel"))
-    marked = prev.withColumn("_new", F.when(F.col("prev_observed").isNull() | ~same, 1).otherwise(0))
+    marked = materialize(prev.withColumn("_new", F.when(F.col("prev_observed").isNull() | ~same, 1).otherwise(0)))
     versioned = running_sum(marked, "video_id", order, "_new", day, "version").where(F.col("_new") == 1)
     wv = Window.partitionBy("video_id").orderBy("version")
     nxt = F.lead("observed").over(wv)

@@ -18,6 +18,7 @@ from vidpulse.operators.observations import (
     with_previous,
 )
 from vidpulse.operators.sequences import previous_row
+from vidpulse.session import materialize
 
 
 def daily_view_gain(bronze: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ def counter_regressions(bronze: DataFrame) -> DataFrame:
     The previous observation comes from a segmented scan per video and UTC day.
     """
     obs = observations(bronze, require_views=True)
-    points = obs.groupBy("video_id", "ingested_at").agg(F.max("viewCount").alias("views"))
+    points = materialize(obs.groupBy("video_id", "ingested_at").agg(F.max("viewCount").alias("views")))
     day = F.substring("ingested_at", 1, 10)
     prev = previous_row(points, "video_id", ["ingested_at"], ["ingested_at", "views"], day)
     return prev.where(F.col("views") < F.col("prev_views")).select(

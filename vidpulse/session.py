@@ -48,3 +48,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of ``name`` under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/vidpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds two branches of a plan, which
+    Spark would otherwise compute twice. The files live under
+    ``spark.checkpoint.dir`` (a reliable checkpoint, not a local one), so a lost
+    executor does not lose them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
