@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from vidpulse.functions import day_bucket, parse_observed, week_start
 from vidpulse.operators.observations import observations
 from vidpulse.operators.snapshots import latest_snapshot
+from vidpulse.session import materialize
 
 
 def newest_per_video(bronze: DataFrame) -> DataFrame:
@@ -43,12 +44,15 @@ def channel_latest_totals(bronze: DataFrame) -> DataFrame:
 def channel_share_of_views(bronze: DataFrame) -> DataFrame:
     """Each channel's share of all current views, ranked.
 
-    The grand total is a one-row aggregate joined by broadcast. The rank is a
+    The per-channel totals are materialised once; the grand total is a one-row
+    aggregate over them, joined by broadcast. The rank is a
     global ordering over the per-channel rows, i.e. over the number of channels,
     not over snapshots.
     """
-    totals = newest_per_video(bronze).groupBy("channel").agg(
-        F.coalesce(F.sum("viewCount"), F.lit(0)).cast("long").alias("total_views")
+    totals = materialize(
+        newest_per_video(bronze)
+        .groupBy("channel")
+        .agg(F.coalesce(F.sum("viewCount"), F.lit(0)).cast("long").alias("total_views"))
     )
     grand = totals.agg(F.sum("total_views").alias("_all"))
     order = Window.orderBy(F.col("total_views").desc(), F.col("channel").asc_nulls_last())

@@ -70,14 +70,15 @@ def peak_gain_hour(bronze: DataFrame) -> DataFrame:
 def velocity_leaderboard(bronze: DataFrame, k: int = 10, window_hours: int = 24) -> DataFrame:
     """The ``k`` videos that gained the most views in the last ``window_hours`` of data.
 
-    ``T`` is one global ``max`` (a one-row side, broadcast). Per video, the views
+    Snapshots are reduced once to one point per video and observation time;
+    ``T`` is one global ``max`` over those points (a one-row side, broadcast). Per video, the views
     at its latest observation inside ``(T - 24h, T]`` and at its latest one at or
     before ``T - 24h`` come from one grouped ``max_by`` each; the top ``k`` is a
     ``TakeOrderedAndProject``.
     """
     obs = observations(bronze, require_views=True)
-    points = obs.groupBy("video_id", "observed").agg(F.max("viewCount").alias("views"))
-    latest = obs.agg(F.max("observed").alias("_t"))
+    points = materialize(obs.groupBy("video_id", "observed").agg(F.max("viewCount").alias("views")))
+    latest = points.agg(F.max("observed").alias("_t"))
     cutoff = F.col("_t") - F.expr(f"INTERVAL {int(window_hours)} HOURS")
     marked = points.crossJoin(F.broadcast(latest))
     recent = F.when((F.col("observed") > cutoff) & (F.col("observed") <= F.col("_t")), F.col("observed"))

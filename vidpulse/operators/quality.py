@@ -13,6 +13,7 @@ from vidpulse.functions import (
     validation_reason,
 )
 from vidpulse.functions.messages import decode_into_columns, parsed_document
+from vidpulse.session import materialize
 from vidpulse.functions.messages import OK
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 
@@ -210,7 +211,7 @@ def heavy_hitter_videos(topic: DataFrame, threshold: float = 0.0075) -> DataFram
     must-report level separates them.
     """
     videos = decode_topic(topic.select("value"), []).where(F.col("video_id").isNotNull())
-    counts = videos.groupBy("video_id").agg(F.count("*").alias("_n"))
+    counts = materialize(videos.groupBy("video_id").agg(F.count("*").alias("_n")))
     total = counts.agg(F.sum("_n").alias("_total"))
     shares = counts.crossJoin(F.broadcast(total)).select(
         "video_id", (F.col("_n") / F.col("_total")).alias("share_estimate")
@@ -252,6 +253,9 @@ def late_records(topic: DataFrame, max_lag_seconds: int = 3600, bucket_seconds:
         "_bucket", F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * 1_000_000)).cast("long")
     )
     place = ["broker_time", "kafka_partition", "kafka_offset"]
+    # Decoded once into a narrow table: both the bucket maxima and the per-record
+    # marks read it.
+    obs = materialize(obs.select("_bucket", *place, "_obs", "video_id", "ingested_at"))
     positions = obs.groupBy("_bucket", *place).agg(F.max("_obs").alias("_pos_max"))
     per_bucket = positions.groupBy("_bucket").agg(F.max("_pos_max").alias("_bucket_max"))
     carry = per_bucket.select(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vidpulse.operators.responses import listed_videos
+from vidpulse.session import materialize
 
 
 def best_chart_position(responses: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def region_overlap(responses: DataFrame) -> DataFrame:
     The union is ``|A| + |B| - shared``, with ``|A|`` from a per-region count;
     Spark broadcasts those small sides only when its size estimate allows.
     """
-    pairs = listed_videos(responses).select("region", "video_id").distinct()
+    pairs = materialize(listed_videos(responses).select("region", "video_id").distinct())
     sets = pairs.groupBy("video_id").agg(F.array_sort(F.collect_set("region")).alias("regions"))
     per_set = sets.groupBy("regions").agg(F.count("*").alias("_videos"))
     a = per_set.select("regions", "_videos", F.posexplode("regions").alias("_i", "region_a"))
