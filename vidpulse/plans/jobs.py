@@ -227,7 +227,8 @@ def write_title_history(
     """Build the title history from Bronze, stored in ``buckets`` hash buckets of video_id."""
     use_utc(spark)
     history = chart.video_title_history(bronze).withColumn("bucket", _history_bucket(buckets))
-    history.write.mode("errorifexists").partitionBy("bucket").parquet(history_path)
+    # One file per bucket: rows are shuffled by bucket before the write.
+    history.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(history_path)
 
 
 def merge_title_history(
@@ -257,6 +258,7 @@ def merge_title_history(
     kept = existing.join(rewritten, "bucket", "left_semi").join(touched, "video_id", "left_anti")
     (
         kept.unionByName(recomputed)
+        .repartition("bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("bucket")

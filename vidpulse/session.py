@@ -51,12 +51,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into a table under the shared checkpoint folder and read it back.
 
     Used where one intermediate result feeds two branches of a plan, which
-    Spark would otherwise compute twice. The files live under
-    ``spark.checkpoint.dir`` (a reliable checkpoint, not a local one), so a lost
+    Spark would otherwise compute twice. Writing a Parquet table is one job
+    (a reliable ``checkpoint()`` computes its input twice unless cached), cuts
+    the lineage, and the files live under ``spark.checkpoint.dir``, so a lost
     executor does not lose them.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/vidpulse/materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
