@@ -51,6 +51,24 @@ def keep_one(df: DataFrame, keys: Sequence[str], order: Sequence[By]) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
 
 
+def dedup_by_key(
+    df: DataFrame, keys: Sequence[str] = KEYS, order: Sequence[By] | None = None, keep: str = "first"
+) -> DataFrame:
+    """One row per key: the first (``keep="first"``) or newest (``keep="last"``) snapshot.
+
+    ``order`` overrides the snapshot ordering; ``keep`` then picks its first row.
+    """
+    if order is None:
+        order = FIRST if keep == "first" else NEWEST
+    return keep_one(df, keys, order)
+
+
+def with_audit_time(df: DataFrame, name: str, now=None) -> DataFrame:
+    """Stamp every row with the run's clock (``now`` when given, for reproducible runs)."""
+    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
+    return df.withColumn(name, clock)
+
+
 def first_snapshot(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each key's earliest snapshot (what the Silver load keeps)."""
     return keep_one(df, keys, FIRST)

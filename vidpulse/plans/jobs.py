@@ -74,6 +74,24 @@ def insert_into_silver(
     append_table(fresh, silver_path, fmt)
 
 
+def create_or_merge(
+    spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...] = ("video_id",), fmt: str = "parquet"
+) -> None:
+    """Create the table from ``rows`` when none exists at ``path``; otherwise insert-only merge.
+
+    The merge appends the rows whose key is absent from the table (null
+    matching null) and leaves every existing row as it is.
+    """
+    if not table_exists(spark, path, fmt):
+        rows.write.format(fmt).mode("errorifexists").save(path)
+        return
+    if fmt == "delta" and keys == ("video_id",):
+        _delta_merge_insert(spark, path, rows)
+        return
+    table = read_table(spark, path, fmt)
+    append_table(snapshots.new_rows(table, rows.select(*table.columns), keys), path, fmt)
+
+
 def refresh_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, now: dt.datetime | None = None, fmt: str = "parquet"
 ) -> None:

@@ -123,3 +123,12 @@ def write_messages(df: DataFrame, sink: TopicSource) -> None:
         values.write.mode("append").text(sink.path)
     else:
         values.write.mode("append").format(sink.fmt).save(sink.path)
+
+
+def replay_messages(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """Every record of the topic from the earliest one, decoded, with its topic position."""
+    from vidpulse.functions.messages import decode_into_columns
+
+    records = read_topic(spark, source)
+    keep = [c for c in ("kafka_partition", "kafka_offset", "broker_time") if c in records.columns]
+    return decode_into_columns(records, "value", keep)

@@ -18,7 +18,7 @@ from vidpulse.sources.messages import stream_files
 def read_bodies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed bodies; a ``text`` folder gives one row per file."""
     if fmt == "text":
-        return spark.read.option("wholetext", "true").text(path).select(
+        return spark.read.text(path, wholetext=True).select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_modification_time").alias("landed_at"),
             F.col("value").alias("body"),
@@ -38,3 +38,10 @@ def read_bodies_stream(
             F.col("value").alias("body"),
         )
     return stream_files(spark, path, fmt, max_files_per_trigger)
+
+
+def read_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Landed response files (one JSON document per file, any layout) parsed into ``items``."""
+    from vidpulse.operators.responses import parse_bodies
+
+    return parse_bodies(read_bodies(spark, path, "text"))
