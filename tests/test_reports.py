@@ -126,3 +126,29 @@ def test_read_gold_rejects_unknown_names(spark, scratch):
 
     with pytest.raises(ValueError):
         jobs.read_gold(spark, Lake(scratch), "secret_table")
+
+
+def test_ingest_latency_matches_exact_figures(spark):
+    import math
+
+    bronze = spark.read.parquet(f"{data_dir('sf0.01')}/bronze_history.parquet")
+    got = {r.hour: r for r in quality.ingest_latency_hourly(bronze).collect()}
+    obs = bronze.withColumn("_o", parse_observed("ingested_at")).where(F.col("_o").isNotNull())
+    delays = obs.select(
+        hour_bucket("_o").alias("h"),
+        ((F.unix_micros("processing_time") - F.unix_micros("_o")) / 1e6).alias("d"),
+    ).collect()
+    by_hour = {}
+    for r in delays:
+        by_hour.setdefault(r.h, []).append(r.d)
+    assert set(got) == set(by_hour)
+    for h, ds in by_hour.items():
+        ds.sort()
+        n = len(ds)
+        row = got[h]
+        assert row.snapshots == n
+        assert row.max_delay_seconds == ds[-1]
+        assert row.late_rows == sum(d > 3600 for d in ds)
+        for q, v in ((0.5, row.p50_delay_seconds), (0.95, row.p95_delay_seconds)):
+            ranks = [i + 1 for i, x in enumerate(ds) if math.isclose(x, v)]
+            assert ranks and any(abs(r / n - q) <= max(0.01, 1 / n) for r in ranks)

@@ -276,3 +276,64 @@ def late_records(topic: DataFrame, max_lag_seconds: int = 3600, bucket_seconds:
         F.col("high_water").isNotNull()
         & ((F.unix_micros("high_water") - F.unix_micros("_obs")) > F.lit(max_lag_seconds * 1_000_000))
     ).select("kafka_partition", "kafka_offset", "video_id", "ingested_at", "high_water", lag.alias("lag_seconds"))
+
+
+def silver_staleness(silver: DataFrame, bronze: DataFrame) -> DataFrame:
+    """How far each Silver row lags its video's newest Bronze snapshot.
+
+    Silver keeps a video's first snapshot and never updates it; this report
+    shows the cost of that: views and likes gained since, and the hours between
+    the two observations. One row per Silver row with a video id that Bronze
+    also holds; both sides have one row per video, so the join is balanced.
+    """
+    from vidpulse.operators.snapshots import latest_snapshot
+
+    newest = latest_snapshot(bronze.where(F.col("video_id").isNotNull())).select(
+        "video_id",
+        F.col("ingested_at").alias("newest_ingested_at"),
+        F.col("viewCount").alias("newest_views"),
+        F.col("likeCount").alias("newest_likes"),
+    )
+    kept = silver.where(F.col("video_id").isNotNull()).select(
+        "video_id", F.col("ingested_at").alias("silver_ingested_at"), F.col("viewCount").alias("silver_views"),
+        F.col("likeCount").alias("silver_likes"),
+    )
+    joined = kept.join(newest, "video_id")
+    hours = (
+        F.unix_micros(parse_observed("newest_ingested_at")) - F.unix_micros(parse_observed("silver_ingested_at"))
+    ) / F.lit(3_600_000_000.0)
+    return joined.select(
+        "video_id",
+        "silver_ingested_at",
+        "newest_ingested_at",
+        hours.alias("hours_behind"),
+        (F.col("newest_views") - F.col("silver_views")).alias("views_behind"),
+        (F.col("newest_likes") - F.col("silver_likes")).alias("likes_behind"),
+    )
+
+
+def ingest_latency_hourly(bronze: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per observation hour: snapshots, approximate median and 95th percentile of the
+    seconds from observation to the Bronze micro-batch, the maximum, and rows over an hour.
+
+    Percentiles use a bounded sketch per hour (``percentile_approx``), so a busy
+    hour costs the same memory as a quiet one.
+    """
+    observed = parse_observed("ingested_at")
+    rows = bronze.select(observed.alias("_obs"), "processing_time").where(F.col("_obs").isNotNull())
+    delay = (F.unix_micros("processing_time") - F.unix_micros("_obs")) / F.lit(1_000_000.0)
+    q = F.percentile_approx(delay, [0.5, 0.95], accuracy)
+    per_hour = rows.groupBy(hour_bucket("_obs").alias("hour")).agg(
+        F.count("*").alias("snapshots"),
+        q.alias("_q"),
+        F.max(delay).alias("max_delay_seconds"),
+        F.sum((delay > 3600).cast("long")).alias("late_rows"),
+    )
+    return per_hour.select(
+        "hour",
+        "snapshots",
+        F.col("_q")[0].alias("p50_delay_seconds"),
+        F.col("_q")[1].alias("p95_delay_seconds"),
+        "max_delay_seconds",
+        "late_rows",
+    )

@@ -411,6 +411,14 @@ def bad_publication_times(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.bad_publication_times(load(spark, sf_dir, "bronze_history"))
 
 
+def silver_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.silver_staleness(load(spark, sf_dir, "silver_current"), load(spark, sf_dir, "bronze_history"))
+
+
+def ingest_latency_hourly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return quality.ingest_latency_hourly(load(spark, sf_dir, "bronze_history"))
+
+
 def silver_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.silver_key_audit(load(spark, sf_dir, "silver_current"))
 
