@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vidpulse.functions import hour_bucket
+from vidpulse.operators.quantiles import exact_median
 
 
 def channel_performance(silver: DataFrame) -> DataFrame:
@@ -60,14 +61,16 @@ def top_videos(silver: DataFrame, k: int = 10) -> DataFrame:
 def publication_hour_profile(silver: DataFrame) -> DataFrame:
     """Videos by UTC hour of day of publication, with the exact median of views.
 
-    ``median`` merges per-task value counts; the group is one of 24 hours and the
-    values are one per video, so its state grows with the number of distinct
-    view counts in that hour, not with the snapshot history.
+    The median is computed with bounded state per hour (see ``quantiles``); the
+    distinct video count is a two-phase distinct aggregation.
     """
-    rows = silver.where(F.col("video_id").isNotNull() & F.col("published_at").isNotNull())
-    return rows.groupBy(F.hour("published_at").cast("int").alias("hour_of_day")).agg(
-        F.countDistinct("video_id").alias("videos"),
-        F.median("viewCount").cast("double").alias("median_views"),
+    rows = silver.where(F.col("video_id").isNotNull() & F.col("published_at").isNotNull()).withColumn(
+        "hour_of_day", F.hour("published_at").cast("int")
+    )
+    videos = rows.groupBy("hour_of_day").agg(F.countDistinct("video_id").alias("videos"))
+    medians = exact_median(rows, ["hour_of_day"], "viewCount")
+    return videos.join(medians, "hour_of_day", "left").select(
+        "hour_of_day", "videos", F.col("median").alias("median_views")
     )
 
 
