@@ -6,7 +6,6 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from vidpulse.functions import encode_message, validation_reason
 from vidpulse.functions.messages import decode_into_columns

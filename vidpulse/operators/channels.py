@@ -6,8 +6,6 @@ null is a group of its own), as the messages carry no channel id.
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -128,13 +126,6 @@ def approx_view_quantiles_by_channel(bronze: DataFrame, accuracy: int = 10000) -
     )
 
 
-def normal_channel_name(name: str | None) -> str | None:
-    """NFKC form, trimmed, inner white space runs made one space, lower-cased."""
-    if name is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", name).split()).lower()
-
-
 def channel_name_variants(bronze: DataFrame) -> DataFrame:
     """Channel names that differ only in case, white space or Unicode form.
 
@@ -145,8 +136,9 @@ def channel_name_variants(bronze: DataFrame) -> DataFrame:
         F.count("*").alias("_rows")
     )
 
-    # Defined here, self-contained, so that it is shipped to the Python workers
-    # by value and the workers need not import this package.
+    # The normal form: NFKC, trimmed, inner white space runs made one space,
+    # lower-cased. Defined here, self-contained, so that it is shipped to the
+    # Python workers by value and the workers need not import this package.
     def normalise_names(names: pd.Series) -> pd.Series:
         import unicodedata as ud
 

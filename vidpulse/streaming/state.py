@@ -12,13 +12,13 @@ watermark so that state of closed hours is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vidpulse.functions import By, hours_between, parse_observed, parse_published, pick_key
 from vidpulse.operators.observations import with_previous
-from vidpulse.schemas import MESSAGE, MESSAGE_FIELDS, SILVER_FIELDS
+from vidpulse.schemas import MESSAGE_FIELDS, SILVER_FIELDS
 from vidpulse.session import use_utc
 from vidpulse.sources.messages import TopicSource, read_topic_stream
 from vidpulse.streaming.changelog import changelog_writer, current_rows, read_changelog
@@ -117,8 +117,6 @@ def read_streamed_silver(spark: SparkSession, start: DataFrame, changes_path: st
     On a full tie of observation and counters a start row wins, then the least
     title and channel.
     """
-    from pyspark.sql import Window
-
     streamed = current_rows(read_changelog(spark, changes_path), ["video_id"]).select(*SILVER_FIELDS)
     pooled = start.select(*SILVER_FIELDS).withColumn("_side", F.lit(0)).unionByName(
         streamed.withColumn("_side", F.lit(1))
@@ -234,7 +232,6 @@ def read_view_growth(spark: SparkSession, changes_path: str) -> DataFrame:
 
 
 __all__ = [
-    "MESSAGE",
     "channel_hourly",
     "channel_running_max",
     "latest_state",
