@@ -48,13 +48,10 @@ def _kafka_columns(df: DataFrame) -> DataFrame:
 def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Read every record of the topic in one batch, earliest first."""
     if source.fmt == "kafka":
-        df = (
-            spark.read.format("kafka")
-            .options(**source.options)
-            .option("startingOffsets", "earliest")
-            .load()
-        )
-        return _kafka_columns(df)
+        reader = spark.read.format("kafka").options(**source.options).option("startingOffsets", "earliest")
+        if source.spread:
+            reader = reader.option("minPartitions", source.spread)
+        return _kafka_columns(reader.load())
     if source.fmt == "text":
         return spark.read.text(source.path)
     return spark.read.format(source.fmt).load(source.path)
@@ -63,13 +60,11 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     """Read the topic as an unbounded stream."""
     if source.fmt == "kafka":
-        df = (
-            spark.readStream.format("kafka")
-            .options(**source.options)
-            .option("startingOffsets", source.start)
-            .load()
-        )
-        return _kafka_columns(df)
+        reader = spark.readStream.format("kafka").options(**source.options).option("startingOffsets", source.start)
+        if source.spread:
+            # Kafka splits large offset ranges itself; no shuffle is needed.
+            reader = reader.option("minPartitions", source.spread)
+        return _kafka_columns(reader.load())
     records = stream_files(spark, source.path, source.fmt, source.max_files_per_trigger)
     return records.repartition(source.spread) if source.spread else records
 
