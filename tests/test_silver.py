@@ -187,3 +187,21 @@ def test_title_history_merge_equals_full_rebuild(spark, scratch):
     got = read_table(spark, history_path).drop("bucket")
     want = video_title_history(bronze_all)
     assert rows(got, want.columns) == rows(want, want.columns)
+
+
+def test_incremental_refresh_prunes_date_partitions(spark, scratch):
+    from vidpulse.sources.messages import TopicSource
+    from vidpulse.streaming import ingest
+
+    lake = Lake(scratch)
+    source = TopicSource(fmt="parquet", path=f"{data_dir('odd')}/topic_messages.parquet")
+    ingest.ingest_bronze(
+        spark, source, lake.bronze, lake.checkpoint("b"), {"availableNow": True}, partition_by_date=True
+    ).awaitTermination()
+    bronze = read_table(spark, lake.bronze)
+    assert "processing_date" in bronze.columns
+    since = dt.datetime(2000, 1, 1)
+    plan = bronze.where(F.col("processing_date") >= F.to_date(F.lit(since))).select("video_id")
+    assert "PartitionFilters: [isnotnull(processing_date" in plan._jdf.queryExecution().executedPlan().toString()
+    jobs.refresh_silver_since(spark, lake.bronze, lake.silver, lake.state("s"), since=since, now=NOW)
+    assert read_table(spark, lake.silver).count() == bronze.select("video_id").distinct().count()

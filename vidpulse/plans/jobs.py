@@ -133,15 +133,20 @@ def refresh_silver_since(
 
     ``since`` defaults to the last processed batch time recorded at
     ``state_path``. The filter on ``processing_time`` is pushed into the scan, so
-    row groups (and, on a Bronze partitioned by date, whole folders) outside the
-    range are skipped. The new last processed time is recorded after the merge.
+    row groups outside the range are skipped; on a Bronze partitioned by
+    ``processing_date`` (see ``ingest_bronze``) whole folders are pruned too.
+    The new last processed time is recorded after the merge.
     """
     use_utc(spark)
     if since is None and table_exists(spark, state_path):
         since = read_table(spark, state_path).agg(F.max("last_processing_time")).first()[0]
     bronze = read_table(spark, bronze_path, fmt, merge_schema=True)
     if since is not None:
-        bronze = bronze.where(F.col("processing_time") > F.lit(since).cast("timestamp"))
+        mark = F.lit(since).cast("timestamp")
+        if "processing_date" in bronze.columns:
+            # Bronze laid out by processing date: prune whole folders first.
+            bronze = bronze.where(F.col("processing_date") >= F.to_date(mark))
+        bronze = bronze.where(F.col("processing_time") > mark)
     bronze = bronze.select(*BRONZE_FIELDS)
     candidates = snapshots.silver_candidates(bronze, run_time(now))
     if table_exists(spark, silver_path, fmt):

@@ -42,6 +42,7 @@ def start(
     trigger: dict | None = None,
     fmt: str = "parquet",
     name: str | None = None,
+    partition_by: list[str] | None = None,
 ) -> StreamingQuery:
     """Append a stream to a table folder with a checkpoint.
 
@@ -56,6 +57,8 @@ def start(
         writer = writer.trigger(**trigger)
     if name:
         writer = writer.queryName(name)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return writer.start(path)
 
 
@@ -66,13 +69,21 @@ def ingest_bronze(
     checkpoint: str,
     trigger: dict | None = None,
     fmt: str = "parquet",
+    partition_by_date: bool = False,
 ) -> StreamingQuery:
     """Decode topic records and append them to Bronze, resuming from the checkpoint.
 
     One row per record, repeats included; malformed records give seven nulls.
+    With ``partition_by_date`` the rows are laid out by ``processing_date`` (the
+    UTC date of the micro-batch), so incremental readers skip whole folders.
     """
     use_utc(spark)
-    return start(to_bronze(read_topic_stream(spark, source)), bronze_path, checkpoint, trigger, fmt, "ingest_bronze")
+    rows = to_bronze(read_topic_stream(spark, source))
+    parts = None
+    if partition_by_date:
+        rows = rows.withColumn("processing_date", F.to_date("processing_time"))
+        parts = ["processing_date"]
+    return start(rows, bronze_path, checkpoint, trigger, fmt, "ingest_bronze", parts)
 
 
 def ingest_bodies(
