@@ -163,3 +163,33 @@ def test_bodies_stream_picks_each_file_once(spark, scratch):
 
     got = read_table(spark, lake.bronze).drop("processing_time")
     assert normalise(got.collect()) == normalise(bodies_to_snapshots(polls).collect())
+
+
+def test_dedup_keeps_records_observed_long_before_arrival(spark, scratch):
+    import datetime as dt
+
+    landing = os.path.join(scratch, "landing")
+    lake = Lake(os.path.join(scratch, "lake"))
+    t0 = dt.datetime(2025, 6, 10, 12, 0, 0)
+    schema = "kafka_partition int, kafka_offset long, broker_time timestamp, value binary"
+
+    # Made-up records for the test: one on time, then a retry of it and a record
+    # that was observed three days before it reached the broker.
+    def msg(vid, ingested):
+        return bytearray(
+            ('{"video_id":"%s","title":"T","channel":"C","published_at":"2025-06-01T00:00:00Z",'
+             '"viewCount":1,"likeCount":1,"ingested_at":"%s"}' % (vid, ingested)).encode()
+        )
+
+    first = [(0, 0, t0, msg("a", "2025-06-10 12:00:00"))]
+    second = [
+        (0, 1, t0 + dt.timedelta(minutes=5), msg("a", "2025-06-10 12:00:00")),
+        (0, 2, t0 + dt.timedelta(minutes=6), msg("late", "2025-06-07 12:00:00")),
+    ]
+    spark.createDataFrame(first, schema).write.parquet(os.path.join(landing, "b1"))
+    source = TopicSource(fmt="parquet", path=landing + "/*")
+    ingest.ingest_deduplicated(spark, source, lake.bronze, lake.checkpoint("d"), ONCE).awaitTermination()
+    spark.createDataFrame(second, schema).write.parquet(os.path.join(landing, "b2"))
+    ingest.ingest_deduplicated(spark, source, lake.bronze, lake.checkpoint("d"), ONCE).awaitTermination()
+    got = sorted(r.video_id for r in read_table(spark, lake.bronze).collect())
+    assert got == ["a", "late"]

@@ -110,18 +110,23 @@ def ingest_bodies(
 def dedup_snapshots(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
     """Drop repeated messages (all seven fields equal, null equal to null).
 
-    Repeats share their observation time, so the observation time is part of
-    the dedup key and the watermark on it bounds the state: a key is forgotten
-    once the stream's observation time has moved ``horizon`` past it. Records
+    Repeats come from producer retries and replayed segments, so they reach the
+    broker within hours of the first copy. Where records carry their broker
+    time, the dedup state of a message lives until the stream's broker time has
+    moved ``horizon`` past its first copy (``dropDuplicatesWithinWatermark``):
+    state stays bounded, and a record observed long before it arrived is never
+    dropped as late, since arrival order follows broker time. Sources without
+    a broker time (message folders) use the observation time instead. Records
     without a video or a valid observation time are not passed on.
     """
-    decoded = decode_records(records).withColumn("_observed", parse_observed("ingested_at"))
+    keep = ["broker_time"] if "broker_time" in records.columns else []
+    decoded = decode_into_columns(records, "value", keep).withColumn("_observed", parse_observed("ingested_at"))
     kept = decoded.where(F.col("video_id").isNotNull() & F.col("_observed").isNotNull())
-    return (
-        kept.withWatermark("_observed", horizon)
-        .dropDuplicates([*MESSAGE_FIELDS, "_observed"])
-        .select(*MESSAGE_FIELDS)
-    )
+    if keep:
+        unique = kept.withWatermark("broker_time", horizon).dropDuplicatesWithinWatermark(list(MESSAGE_FIELDS))
+    else:
+        unique = kept.withWatermark("_observed", horizon).dropDuplicates([*MESSAGE_FIELDS, "_observed"])
+    return unique.select(*MESSAGE_FIELDS)
 
 
 def ingest_deduplicated(
