@@ -152,3 +152,10 @@ def test_ingest_latency_matches_exact_figures(spark):
         for q, v in ((0.5, row.p50_delay_seconds), (0.95, row.p95_delay_seconds)):
             ranks = [i + 1 for i, x in enumerate(ds) if math.isclose(x, v)]
             assert ranks and any(abs(r / n - q) <= max(0.01, 1 / n) for r in ranks)
+
+
+def test_late_records_independent_of_segmentation(spark):
+    topic = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
+    one = normalise(quality.late_records(topic, segments=1).collect())
+    many = normalise(quality.late_records(topic, segments=13).collect())
+    assert one == many and len(one) > 0

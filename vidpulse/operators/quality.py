@@ -235,39 +235,40 @@ def approx_distinct_videos_per_hour(topic: DataFrame, lg_k: int = 14) -> DataFra
     )
 
 
-def late_records(topic: DataFrame, max_lag_seconds: int = 3600, bucket_seconds: int = 60) -> DataFrame:
+def late_records(topic: DataFrame, max_lag_seconds: int = 3600, segments: int | None = None) -> DataFrame:
     """Records observed more than ``max_lag_seconds`` before the high-water mark.
 
     The high-water mark of a record is the greatest observation time among
     records strictly earlier in arrival order (broker time, partition, offset);
     copies of one record share its place. A global running max would put the
-    whole topic in one task, so it runs in two levels: records are bucketed by
-    arrival minute; one row per bucket holds the bucket's max, and a running max
-    over those few rows gives each bucket's carry-in; within a bucket a window
-    over the distinct arrival positions adds the max of the positions before.
-    Each task therefore holds one minute of arrivals.
+    whole topic in one task, and fixed time buckets would put a burst (a
+    replayed segment) in one task, so the distinct arrival positions are cut
+    into ``segments`` ranges of equal size with ``repartitionByRange`` (sampled
+    bounds, materialised once so the ranges stay fixed). Each range computes a
+    running max of the positions before; a carry over the ranges' maxima (one
+    row per range, broadcast) adds everything that arrived in earlier ranges.
     """
-    decoded = decode_topic(topic, ["kafka_partition", "kafka_offset", "broker_time"])
+    place = ["broker_time", "kafka_partition", "kafka_offset"]
+    decoded = decode_topic(topic, place)
     obs = decoded.withColumn("_obs", parse_observed("ingested_at")).where(F.col("_obs").isNotNull())
-    obs = obs.withColumn(
-        "_bucket", F.floor(F.unix_micros("broker_time") / F.lit(bucket_seconds * 1_000_000)).cast("long")
+    # Decoded once into a narrow table: both the positions and the final marks read it.
+    obs = materialize(obs.select(*place, "_obs", "video_id", "ingested_at"))
+    n = segments or int(topic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    positions = obs.groupBy(*place).agg(F.max("_obs").alias("_pos_max"))
+    ranged = materialize(
+        positions.repartitionByRange(n, *place).withColumn("_range", F.spark_partition_id())
     )
-    place = ["broker_time", "kafka_partition", "kafka_offset"]
-    # Decoded once into a narrow table: both the bucket maxima and the per-record
-    # marks read it.
-    obs = materialize(obs.select("_bucket", *place, "_obs", "video_id", "ingested_at"))
-    positions = obs.groupBy("_bucket", *place).agg(F.max("_obs").alias("_pos_max"))
-    per_bucket = positions.groupBy("_bucket").agg(F.max("_pos_max").alias("_bucket_max"))
-    carry = per_bucket.select(
-        "_bucket",
-        F.max("_bucket_max")
-        .over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))
+    per_range = ranged.groupBy("_range").agg(F.max("_pos_max").alias("_range_max"))
+    carry = per_range.select(
+        "_range",
+        F.max("_range_max")
+        .over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    before = Window.partitionBy("_bucket").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("_range").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
     marks = (
-        positions.withColumn("_local", F.max("_pos_max").over(before))
-        .join(carry, "_bucket")
+        ranged.withColumn("_local", F.max("_pos_max").over(before))
+        .join(F.broadcast(carry), "_range")
         .select(*place, F.greatest("_local", "_carry").alias("high_water"))
     )
     marked = obs.join(marks, place)
