@@ -95,8 +95,8 @@ def video_title_history(bronze: DataFrame) -> DataFrame:
     Repeated (time, title, channel) rows cannot start a version, so they are
     collapsed first; a version starts where the pair differs (null-safe) from
     the previous row. The previous row and the version number come from a
-    segmented scan per video and UTC day; only the version starts (few per
-    video) meet in the final per-video window.
+    segmented scan per video and UTC day; each version's end is the next
+    version's start, found by an equi-join on the version number.
     """
     rows = materialize(observations(bronze).select("video_id", "observed", "title", "channel").distinct())
     day = day_bucket("observed")
@@ -104,15 +104,23 @@ def video_title_history(bronze: DataFrame) -> DataFrame:
     prev = previous_row(rows, "video_id", order, ["observed", "title", "channel"], day)
     same = F.col("prev_title").eqNullSafe(F.col("title")) & F.col("prev_channel").eqNullSafe(F.col("channel"))
     marked = materialize(prev.withColumn("_new", F.when(F.col("prev_observed").isNull() | ~same, 1).otherwise(0)))
-    versioned = running_sum(marked, "video_id", order, "_new", day, "version").where(F.col("_new") == 1)
-    wv = Window.partitionBy("video_id").orderBy("version")
-    nxt = F.lead("observed").over(wv)
-    return versioned.select(
+    versioned = materialize(
+        running_sum(marked, "video_id", order, "_new", day, "version")
+        .where(F.col("_new") == 1)
+        .select("video_id", F.col("version").cast("int").alias("version"), "title", "channel",
+                F.col("observed").alias("valid_from"))
+    )
+    # Version numbers are consecutive, so the next version is an equi-join on
+    # (video, version + 1): no per-video window, however many versions a video has.
+    following = versioned.select(
+        "video_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
+    )
+    return versioned.join(following, ["video_id", "version"], "left").select(
         "video_id",
-        F.col("version").cast("int").alias("version"),
+        "version",
         "title",
         "channel",
-        F.col("observed").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_from",
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
     )
