@@ -41,3 +41,12 @@ def test_running_sum_matches_window(spark):
     want = df.withColumn("total", F.sum("flag").over(w))
     cols = ["key", "t", "flag", "total"]
     assert normalise(got.select(*cols).collect()) == normalise(want.select(*cols).collect())
+
+
+def test_materialized_tables_are_dropped(spark):
+    from vidpulse.session import drop_materialized, materialize
+
+    df = materialize(spark.range(10))
+    assert df.count() == 10
+    assert drop_materialized(spark) >= 1
+    assert drop_materialized(spark) == 0

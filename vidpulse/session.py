@@ -62,4 +62,24 @@ def materialize(df):
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/vidpulse/materialized/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _MATERIALIZED.append(path)
     return spark.read.parquet(path)
+
+
+_MATERIALIZED: list[str] = []
+
+
+def drop_materialized(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process wrote with ``materialize``.
+
+    Call it once the results that read them have been consumed. Only folders
+    created by this process are removed. Returns how many were deleted.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MATERIALIZED:
+        p = jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop())
+        if p.getFileSystem(conf).delete(p, True):
+            removed += 1
+    return removed
