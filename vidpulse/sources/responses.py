@@ -15,14 +15,24 @@ from pyspark.sql import functions as F
 from vidpulse.sources.messages import stream_files
 
 
+def _file_bodies(files: DataFrame) -> DataFrame:
+    # A landed file is one poll: its path identifies it, and its landing time
+    # stands in for the poll time (a backfill must not stamp every snapshot
+    # with the job's clock).
+    landed = F.col("_metadata.file_modification_time")
+    return files.select(
+        F.xxhash64(F.col("_metadata.file_path")).alias("poll_id"),
+        F.col("_metadata.file_path").alias("source_file"),
+        landed.alias("polled_at"),
+        landed.alias("landed_at"),
+        F.col("value").alias("body"),
+    )
+
+
 def read_bodies(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read landed bodies; a ``text`` folder gives one row per file."""
     if fmt == "text":
-        return spark.read.text(path, wholetext=True).select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("body"),
-        )
+        return _file_bodies(spark.read.text(path, wholetext=True))
     return spark.read.format(fmt).load(path)
 
 
@@ -31,12 +41,7 @@ def read_bodies_stream(
 ) -> DataFrame:
     """Watch a landing folder; each file is picked up once, also after a restart."""
     if fmt == "text":
-        files = stream_files(spark, path, "text", max_files_per_trigger, wholetext="true")
-        return files.select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("value").alias("body"),
-        )
+        return _file_bodies(stream_files(spark, path, "text", max_files_per_trigger, wholetext="true"))
     return stream_files(spark, path, fmt, max_files_per_trigger)
 
 
