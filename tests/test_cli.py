@@ -26,3 +26,17 @@ def test_backfill_then_refresh_all(spark, scratch, capsys):
     assert main(["refresh-all", "--lake", lake.root]) == 0
     counts = dict(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))
     assert counts["silver"] == bronze.select("video_id").distinct().count()
+
+
+def test_ingest_command_reads_a_message_folder(spark, scratch):
+    from tests.test_pipeline import BATCH_1
+
+    landing = os.path.join(scratch, "topic")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "batch-1.json"), "w") as f:
+        f.write("\n".join(BATCH_1) + "\n")
+    lake = Lake(os.path.join(scratch, "lake"))
+    args = ["ingest", "--lake", lake.root, "--topic-format", "text", "--topic-path", landing, "--available-now"]
+    assert main(args) == 0
+    assert main(args) == 0
+    assert read_table(spark, lake.bronze).count() == len(BATCH_1)

@@ -99,3 +99,13 @@ def test_stream_silver_upsert_matches_pooled_batch(spark, scratch):
     want = snapshots.upsert_latest(start, decoded, F.lit(None).cast("timestamp"))
     cols = ["video_id", "title", "channel", "published_at", "viewCount", "likeCount", "ingested_at"]
     assert normalise(got.select(*cols).collect()) == normalise(want.select(*cols).collect())
+
+
+def test_fold_streamed_silver(spark, scratch):
+    source = TopicSource(fmt="parquet", path=f"{data_dir('odd')}/topic_messages.parquet")
+    lake = Lake(os.path.join(scratch, "lake"))
+    state.silver_upsert(spark, source, lake.table("s"), lake.checkpoint("s"), {"availableNow": True}).awaitTermination()
+    start = spark.read.parquet(f"{data_dir('odd')}/silver_current.parquet")
+    state.fold_streamed_silver(spark, start, lake.table("s"), lake.silver)
+    folded = read_table(spark, lake.silver)
+    assert normalise(folded.collect()) == normalise(state.read_streamed_silver(spark, start, lake.table("s")).collect())

@@ -133,6 +133,15 @@ def read_streamed_silver(spark: SparkSession, start: DataFrame, changes_path: st
     return pooled.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_side")
 
 
+def fold_streamed_silver(spark: SparkSession, start: DataFrame, changes_path: str, target: str) -> None:
+    """Write the streamed Silver (start table merged with the changelog) as one table at ``target``.
+
+    Readers can then move to ``target`` (a catalog location switch) and the
+    changelog partitions it covers can be retired.
+    """
+    read_streamed_silver(spark, start, changes_path).write.mode("errorifexists").parquet(target)
+
+
 def channel_running_max(
     spark: SparkSession, source: TopicSource, changes_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
@@ -242,6 +251,7 @@ __all__ = [
     "read_latest_state",
     "read_messages_per_hour",
     "read_streamed_silver",
+    "fold_streamed_silver",
     "read_view_growth",
     "silver_upsert",
 ]
