@@ -50,3 +50,15 @@ def test_materialized_tables_are_dropped(spark):
     assert df.count() == 10
     assert drop_materialized(spark) >= 1
     assert drop_materialized(spark) == 0
+
+
+def test_global_rank_matches_row_number(spark):
+    from vidpulse.operators.sequences import global_rank
+
+    rng = random.Random(2)
+    rows = [(f"c{i}", rng.randint(0, 50)) for i in range(3000)] + [(None, 7)]
+    df = spark.createDataFrame(rows, "name string, v long")
+    order = [F.col("v").desc(), F.col("name").asc_nulls_last()]
+    got = global_rank(df, order, segments=9)
+    want = df.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    assert normalise(got.collect()) == normalise(want.select("name", "v", "rank").collect())

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vidpulse.functions import day_bucket, parse_observed, week_start
 from vidpulse.operators.observations import observations
+from vidpulse.operators.sequences import global_rank
 from vidpulse.operators.snapshots import latest_snapshot
 from vidpulse.session import materialize
 
@@ -43,9 +44,8 @@ def channel_share_of_views(bronze: DataFrame) -> DataFrame:
     """Each channel's share of all current views, ranked.
 
     The per-channel totals are materialised once; the grand total is a one-row
-    aggregate over them, joined by broadcast. The rank is a
-    global ordering over the per-channel rows, i.e. over the number of channels,
-    not over snapshots.
+    aggregate over them, joined by broadcast. The rank is computed over range
+    partitions of the totals (``sequences.global_rank``), not in one task.
     """
     totals = materialize(
         newest_per_video(bronze)
@@ -53,17 +53,10 @@ def channel_share_of_views(bronze: DataFrame) -> DataFrame:
         .agg(F.coalesce(F.sum("viewCount"), F.lit(0)).cast("long").alias("total_views"))
     )
     grand = totals.agg(F.sum("total_views").alias("_all"))
-    order = Window.orderBy(F.col("total_views").desc(), F.col("channel").asc_nulls_last())
+    order = [F.col("total_views").desc(), F.col("channel").asc_nulls_last()]
     share = F.when(F.col("_all") != 0, F.col("total_views") / F.col("_all"))
-    return (
-        totals.crossJoin(F.broadcast(grand))
-        .select(
-            F.row_number().over(order).cast("int").alias("rank"),
-            "channel",
-            "total_views",
-            share.cast("double").alias("share"),
-        )
-    )
+    ranked = global_rank(totals.crossJoin(F.broadcast(grand)), order)
+    return ranked.select("rank", "channel", "total_views", share.cast("double").alias("share"))
 
 
 def channel_daily_leaders(bronze: DataFrame, k: int = 3) -> DataFrame:

@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.session import materialize
+
 SEGMENT = "_segment"
 
 
@@ -104,3 +106,30 @@ def running_sum(
     local = seg.withColumn("_local", F.sum(value).over(w))
     joined = _join_carry(local, carry, key, null_safe)
     return joined.withColumn(name, F.col("_local") + F.col("_before")).drop("_local", "_before", SEGMENT)
+
+
+def global_rank(df: DataFrame, order: Sequence, name: str = "rank", segments: int | None = None) -> DataFrame:
+    """Add ``name``: 1, 2, ... over all rows in ``order`` (sort expressions), without one task.
+
+    ``row_number()`` over an unpartitioned window moves every row to one task.
+    Here the rows are range-partitioned on the sort order (sampled bounds,
+    materialised once so the ranges stay fixed), numbered within each range, and
+    offset by the row counts of the ranges before (one row per range, broadcast).
+    Ties in ``order`` are numbered in an arbitrary but fixed order, as with
+    ``row_number``; make ``order`` total for a deterministic result.
+    """
+    n = segments or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
+    counts = ranged.groupBy("_range").agg(F.count("*").alias("_rows"))
+    offsets = counts.select(
+        "_range",
+        F.coalesce(
+            F.sum("_rows").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
+    return (
+        local.join(F.broadcast(offsets), "_range")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_range", "_offset", "_local")
+    )
