@@ -205,3 +205,21 @@ def test_incremental_refresh_prunes_date_partitions(spark, scratch):
     assert "PartitionFilters: [isnotnull(processing_date" in plan._jdf.queryExecution().executedPlan().toString()
     jobs.refresh_silver_since(spark, lake.bronze, lake.silver, lake.state("s"), since=since, now=NOW)
     assert read_table(spark, lake.silver).count() == bronze.select("video_id").distinct().count()
+
+
+def test_refresh_completes_a_partial_append_without_duplicates(spark, scratch):
+    from vidpulse.sources.tables import append_table
+
+    lake = Lake(scratch)
+    start = silver(spark)
+    overwrite_table(start, lake.silver)
+    bronze_path = f"{data_dir('odd')}/bronze_history.parquet"
+    candidates = snapshots.silver_candidates(bronze(spark), F.lit(NOW).cast("timestamp"))
+    fresh = snapshots.new_rows(start, candidates)
+    # A run that died after committing part of its append.
+    half = fresh.orderBy("video_id").limit(max(1, fresh.count() // 2))
+    append_table(half, lake.silver)
+    jobs.refresh_silver(spark, bronze_path, lake.silver, NOW)
+    got = read_table(spark, lake.silver)
+    assert got.count() == start.count() + fresh.count()
+    assert got.count() == got.select("video_id").distinct().count() + (start.count() - start.select("video_id").distinct().count())
