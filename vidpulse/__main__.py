@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         q.add_argument("--lake", required=True)
     q = sub.add_parser("refresh-silver")
     q.add_argument("--lake", required=True)
-    q.add_argument("--since", help="only Bronze batches after this time; default: all of Bronze")
+    q.add_argument("--since", help="only Bronze batches after this time (UTC unless an offset is given)")
 
     q = sub.add_parser("backfill", help="append landed response bodies to Bronze")
     q.add_argument("--lake", required=True)
@@ -81,6 +81,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh-silver":
         if args.since:
             since = dt.datetime.fromisoformat(args.since)
+            if since.tzinfo is None:
+                since = since.replace(tzinfo=dt.timezone.utc)
             result = str(jobs.refresh_silver_since(spark, lake.bronze, lake.silver, lake.state("silver_since"), since))
         else:
             jobs.refresh_silver(spark, lake.bronze, lake.silver)
