@@ -193,3 +193,19 @@ def test_dedup_keeps_records_observed_long_before_arrival(spark, scratch):
     ingest.ingest_deduplicated(spark, source, lake.bronze, lake.checkpoint("d"), ONCE).awaitTermination()
     got = sorted(r.video_id for r in read_table(spark, lake.bronze).collect())
     assert got == ["a", "late"]
+
+
+def test_bodies_stream_from_text_files(spark, scratch):
+    from tests.test_responses import BODIES
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    lake = Lake(os.path.join(scratch, "lake"))
+    with open(os.path.join(landing, "poll-0.json"), "w") as f:
+        f.write(BODIES[0])
+    ingest.ingest_bodies(spark, landing, lake.bronze, lake.checkpoint("t"), ONCE, landing_fmt="text").awaitTermination()
+    with open(os.path.join(landing, "poll-1.json"), "w") as f:
+        f.write(BODIES[1])
+    ingest.ingest_bodies(spark, landing, lake.bronze, lake.checkpoint("t"), ONCE, landing_fmt="text").awaitTermination()
+    got = sorted((r.video_id, r.viewCount, r.likeCount) for r in read_table(spark, lake.bronze).collect())
+    assert got == [("a", 100, 10), ("b", 300, 0), ("z", 0, 0)]
