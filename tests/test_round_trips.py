@@ -109,3 +109,61 @@ def test_fold_streamed_silver(spark, scratch):
     state.fold_streamed_silver(spark, start, lake.table("s"), lake.silver)
     folded = read_table(spark, lake.silver)
     assert normalise(folded.collect()) == normalise(state.read_streamed_silver(spark, start, lake.table("s")).collect())
+
+
+def test_silver_incremental_since_rows_exactly(spark):
+    sf = data_dir("sf0.01")
+    got = queries.silver_incremental_since(spark, sf)
+    start = spark.read.parquet(f"{sf}/silver_current.parquet")
+    bronze = spark.read.parquet(f"{sf}/bronze_history.parquet")
+    since = dt.datetime(2025, 6, 20, tzinfo=dt.timezone.utc)
+    newer = bronze.where(F.col("processing_time") > F.lit(since))
+    candidates = snapshots.silver_candidates(newer, F.lit(None).cast("timestamp")).collect()
+    keys = {r.video_id for r in start.collect()}
+    want = [tuple(r)[:-1] for r in start.collect()] + [tuple(r)[:-1] for r in candidates if r.video_id not in keys]
+    cols = [c for c in SILVER_FIELDS if c != "ingestion_time"]
+    assert normalise(got.select(*cols).collect()) == normalise(want)
+
+
+def _python_reason(raw: bytes) -> str:
+    try:
+        text = raw.decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated member")
+        return dict(items)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        doc = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+    except ValueError:
+        return "not_json_object"
+    if not isinstance(doc, dict):
+        return "not_json_object"
+    if not isinstance(doc.get("video_id"), str):
+        return "missing_video_id"
+    for k in ("viewCount", "likeCount"):
+        v = doc.get(k)
+        if v is not None and not (isinstance(v, int) and not isinstance(v, bool) and -(2**63) <= v < 2**63):
+            return "bad_counter"
+    return "ok"
+
+
+def test_quarantine_matches_python_validation(spark):
+    for folder in ("sf0.01", "odd"):
+        topic = spark.read.parquet(f"{data_dir(folder)}/topic_messages.parquet")
+        want = []
+        for r in topic.collect():
+            raw = bytes(r.value)
+            reason = _python_reason(raw)
+            if reason != "ok":
+                text = raw.decode("utf-8", errors="replace")
+                want.append((r.kafka_partition, r.kafka_offset, r.broker_time, text, reason))
+        got = queries.quarantine_bad_messages(spark, data_dir(folder))
+        assert normalise(got.collect()) == normalise(want)
