@@ -247,18 +247,25 @@ def late_records(topic: DataFrame, max_lag_seconds: int = 3600, segments: int |
     bounds, materialised once so the ranges stay fixed). Each range computes a
     running max of the positions before; a carry over the ranges' maxima (one
     row per range, broadcast) adds everything that arrived in earlier ranges.
+    Copies of a record are counted per position and replicated in the output.
     """
     place = ["broker_time", "kafka_partition", "kafka_offset"]
     decoded = decode_topic(topic, place)
     obs = decoded.withColumn("_obs", parse_observed("ingested_at")).where(F.col("_obs").isNotNull())
-    # Decoded once into a narrow table: both the positions and the final marks read it.
-    obs = materialize(obs.select(*place, "_obs", "video_id", "ingested_at"))
+    # Copies of a record share its position and its content, so each position
+    # keeps its fields and its number of copies; rows are replicated at the end
+    # instead of joining every record back to its mark.
+    positions = obs.groupBy(*place).agg(
+        F.max("_obs").alias("_obs"),
+        F.first("video_id").alias("video_id"),
+        F.first("ingested_at").alias("ingested_at"),
+        F.count("*").alias("_copies"),
+    )
     n = segments or int(topic.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    positions = obs.groupBy(*place).agg(F.max("_obs").alias("_pos_max"))
     ranged = materialize(
         positions.repartitionByRange(n, *place).withColumn("_range", F.spark_partition_id())
     )
-    per_range = ranged.groupBy("_range").agg(F.max("_pos_max").alias("_range_max"))
+    per_range = ranged.groupBy("_range").agg(F.max("_obs").alias("_range_max"))
     carry = per_range.select(
         "_range",
         F.max("_range_max")
@@ -266,17 +273,25 @@ def late_records(topic: DataFrame, max_lag_seconds: int = 3600, segments: int |
         .alias("_carry"),
     )
     before = Window.partitionBy("_range").orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
-    marks = (
-        ranged.withColumn("_local", F.max("_pos_max").over(before))
+    marked = (
+        ranged.withColumn("_local", F.max("_obs").over(before))
         .join(F.broadcast(carry), "_range")
-        .select(*place, F.greatest("_local", "_carry").alias("high_water"))
+        .withColumn("high_water", F.greatest("_local", "_carry"))
     )
-    marked = obs.join(marks, place)
-    lag = seconds_between("high_water", "_obs")
-    return marked.where(
+    late = marked.where(
         F.col("high_water").isNotNull()
         & ((F.unix_micros("high_water") - F.unix_micros("_obs")) > F.lit(max_lag_seconds * 1_000_000))
-    ).select("kafka_partition", "kafka_offset", "video_id", "ingested_at", "high_water", lag.alias("lag_seconds"))
+    )
+    lag = seconds_between("high_water", "_obs")
+    return late.select(
+        "kafka_partition",
+        "kafka_offset",
+        "video_id",
+        "ingested_at",
+        "high_water",
+        lag.alias("lag_seconds"),
+        F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"),
+    ).drop("_copy")
 
 
 def silver_staleness(silver: DataFrame, bronze: DataFrame) -> DataFrame:
