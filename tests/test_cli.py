@@ -40,3 +40,17 @@ def test_ingest_command_reads_a_message_folder(spark, scratch):
     assert main(args) == 0
     assert main(args) == 0
     assert read_table(spark, lake.bronze).count() == len(BATCH_1)
+
+
+def test_refresh_silver_since_and_gold_commands(spark, scratch, capsys):
+    lake = Lake(os.path.join(scratch, "lake"))
+    overwrite_table(spark.read.parquet(f"{data_dir('odd')}/bronze_history.parquet"), lake.bronze)
+    overwrite_table(spark.read.parquet(f"{data_dir('odd')}/silver_current.parquet"), lake.silver)
+    assert main(["refresh-silver", "--lake", lake.root, "--since", "2025-06-20T00:00:00"]) == 0
+    mark = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert mark.startswith("2025-") or mark.startswith("2026-") or mark.startswith("2027-")
+    assert read_table(spark, lake.state("silver_since")).count() == 1
+    assert main(["refresh-gold", "--lake", lake.root]) == 0
+    counts = dict(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))
+    assert set(counts) == {"channel_performance", "trending_leaderboard", "hourly_growth"}
+    assert counts["trending_leaderboard"] == read_table(spark, lake.silver).count()
