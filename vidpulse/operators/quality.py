@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,10 +13,9 @@ from vidpulse.functions import (
     seconds_between,
     validation_reason,
 )
-from vidpulse.functions.messages import decode_into_columns, parsed_document
-from vidpulse.session import materialize
-from vidpulse.functions.messages import OK
+from vidpulse.functions.messages import OK, decode_into_columns, parsed_document
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
+from vidpulse.session import materialize
 
 
 def decode_topic(topic: DataFrame, keep: list[str]) -> DataFrame:
@@ -60,8 +60,6 @@ def split_topic(topic: DataFrame, bronze_path: str, quarantine_path: str) -> Non
     blocks are recomputed from the source, so an executor loss costs time, not
     rows.
     """
-    from pyspark import StorageLevel
-
     classified = with_reason(topic).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good = decode_into_columns(classified.where(F.col("reason") == OK))
