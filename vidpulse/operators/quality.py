@@ -159,32 +159,29 @@ def silver_key_audit(silver: DataFrame) -> DataFrame:
 def poll_health_hourly(polls: DataFrame) -> DataFrame:
     """Per hour and region: polls, failures, unreadable and empty bodies, items, late landings.
 
-    The body is parsed once into a variant; its kind and the size of ``items``
-    are read from it without a second parse.
+    The body is parsed once into a variant (its own projection); a valid
+    document whose first non-blank character is ``{`` is an object, and the
+    ``items`` array is read from the variant once.
     """
-    doc = F.try_parse_json("body")
     ok = F.col("http_status") == 200
-    kind = F.schema_of_variant("_doc")
-    items = F.try_variant_get("_doc", "$.items", "array<variant>")
-    readable = F.col("_doc").isNotNull() & kind.startswith("OBJECT")
-    n_items = F.coalesce(F.size(items), F.lit(0))
-    empty = ok & readable & (items.isNull() | (F.size(items) == 0))
-    late = (F.unix_micros("landed_at") - F.unix_micros("polled_at")) > F.lit(60_000_000)
-    flagged = polls.select(
+    parsed = polls.select(
         hour_bucket("polled_at").alias("hour"),
         "region",
-        "http_status",
-        "landed_at",
-        "polled_at",
-        doc.alias("_doc"),
-    ).select(
+        ok.alias("_ok"),
+        ((F.unix_micros("landed_at") - F.unix_micros("polled_at")) > F.lit(60_000_000)).alias("_late"),
+        (F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("_readable"),
+        F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>").alias("_items"),
+    )
+    n_items = F.coalesce(F.size("_items"), F.lit(0))
+    readable_ok = F.col("_ok") & F.col("_readable")
+    flagged = parsed.select(
         "hour",
         "region",
-        ok.alias("_ok"),
-        (ok & ~readable).alias("_unreadable"),
-        empty.alias("_empty"),
-        F.when(ok & readable, F.when(items.isNull(), 0).otherwise(n_items)).otherwise(0).alias("_items"),
-        late.alias("_late"),
+        "_ok",
+        "_late",
+        (F.col("_ok") & ~F.col("_readable")).alias("_unreadable"),
+        (readable_ok & (F.col("_items").isNull() | (F.size("_items") == 0))).alias("_empty"),
+        F.when(readable_ok, n_items).otherwise(0).alias("_n_items"),
     )
 
     def count_if(c: str):
@@ -195,7 +192,7 @@ def poll_health_hourly(polls: DataFrame) -> DataFrame:
         F.sum((~F.col("_ok")).cast("long")).alias("failed"),
         count_if("_unreadable").alias("unreadable"),
         count_if("_empty").alias("empty"),
-        F.sum(F.col("_items").cast("long")).alias("items"),
+        F.sum(F.col("_n_items").cast("long")).alias("items"),
         count_if("_late").alias("late_landings"),
     )
 
