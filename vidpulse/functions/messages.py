@@ -6,6 +6,11 @@ member names match case-sensitively, unknown members are ignored, and a counter
 that is not a JSON integer becomes null while the other members stand. Bytes
 that are not valid UTF-8, and text that is not a JSON object, decode to seven
 nulls. Everything stays inside the JVM (no Python per row).
+
+Validation parses with Spark's variant parser, which is stricter than the
+decoder on two rare inputs: text after the closing brace, and a member name
+that appears twice. Both are ``not_json_object`` for validation, while the
+decoder reads the object (the last of repeated members wins).
 """
 
 from __future__ import annotations
