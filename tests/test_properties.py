@@ -53,3 +53,32 @@ def test_insert_new_is_idempotent_and_keeps_target_rows(spark, target_rows, sour
     target_keys = {r[0] for r in target_rows}
     want = list(target_rows) + [r for r in source_rows if r[0] not in target_keys]
     assert normalise(once.collect()) == normalise(want)
+
+
+observations = st.lists(
+    st.tuples(keys, st.integers(min_value=0, max_value=59), counters, counters), min_size=0, max_size=20,
+    unique_by=lambda r: r[1],
+)
+
+
+@settings(max_examples=10, deadline=None)
+@given(observations, st.integers(min_value=0, max_value=20))
+def test_upsert_ignores_batch_order(spark, obs, cut):
+    from pyspark.sql import functions as F
+
+    from vidpulse.schemas import SILVER_FIELDS
+
+    # Distinct observation times per row, so no two source rows tie on every ordering column.
+    data = [(k, "t", "c", "2025-06-01T00:00:00Z", v, lk, f"2025-06-02 00:00:{s:02d}", None) for k, s, v, lk in obs]
+    empty = spark.createDataFrame([], "video_id string, title string, channel string, published_at timestamp, "
+                                  "viewCount long, likeCount long, ingested_at string, processing_time timestamp, "
+                                  "ingestion_time timestamp")
+    now = F.lit(None).cast("timestamp")
+    first, second = data[:cut], data[cut:]
+    stepwise = snapshots.upsert_latest(
+        snapshots.upsert_latest(empty, spark.createDataFrame(second, BRONZE), now),
+        spark.createDataFrame(first, BRONZE),
+        now,
+    )
+    at_once = snapshots.upsert_latest(empty, spark.createDataFrame(data, BRONZE), now)
+    assert normalise(stepwise.select(*SILVER_FIELDS).collect()) == normalise(at_once.select(*SILVER_FIELDS).collect())
