@@ -28,24 +28,37 @@ def tokenizer_path(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Words(dict):
+class _Words:
     """Ids of words, as bytes, learned when first asked for; ``lead`` is the space before each, if any."""
 
     def __init__(self, tokenizer, lead: str, most: int):
         self._tokenizer, self._model, self._lead, self._most = tokenizer, tokenizer.model, lead, most
         self._shown = _byte_characters()
         self._space = chr(self._shown[ord(" ")])
+        self._known: dict[str, bytes] = {}  # a plain dict of plain values costs the garbage collector nothing
 
-    def __missing__(self, word: str) -> bytes:
+    def ids(self, words: list[str]) -> bytes:
+        found = list(map(self._known.get, words))
+        if None in found:
+            found = [self._learn(word) if ids is None else ids for word, ids in zip(words, found)]
+        return b"".join(found)
+
+    def _learn(self, word: str) -> bytes:
+        if (ids := self._known.get(word)) is not None:
+            return ids
         letters = word.rstrip(_MARKS)
         if not letters.isalpha():
-            ids = self._tokenizer.encode(self._lead + word, add_special_tokens=False).ids
+            ids = array("I", self._tokenizer.encode(self._lead + word, add_special_tokens=False).ids).tobytes()
         elif letters != word:
             # The tokenizer splits between letters and punctuation.
-            return self._keep(word, self[letters] + self._merged(word[len(letters) :]))
+            ids = self._learn(letters) + self._merged(word[len(letters) :])
         else:
-            return self._keep(word, self._merged(self._lead + word))
-        return self._keep(word, np.array(ids, "<u4").tobytes())
+            ids = self._merged(self._lead + word)
+        if len(self._known) >= self._most:
+            self._known = {}
+        if len(word) <= 100:
+            self._known[word] = ids
+        return ids
 
     def _merged(self, word: str) -> bytes:
         """Ids of a string that the tokenizer would not split any further."""
@@ -55,13 +68,6 @@ class _Words(dict):
             word = self._space + word[1:]
         return array("I", [t.id for t in self._model.tokenize(word)]).tobytes()
 
-    def _keep(self, word: str, ids: bytes) -> bytes:
-        if len(self) >= self._most:
-            self.clear()
-        if len(word) <= 100:
-            self[word] = ids
-        return ids
-
 
 class Encoder:
     """Encodes texts with a byte-level BPE tokenizer; strings of special tokens are ordinary text.
@@ -88,10 +94,10 @@ class Encoder:
         if _SPACE_RUN.search(text):
             ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         else:
-            later, lines = self._later, []
+            lines = []
             for line in text.split("\n"):
-                first, *rest = line.split(" ")
-                lines.append((self._first[first] if first else b"") + b"".join([later[word] for word in rest]))
+                words = line.split(" ")
+                lines.append((self._first.ids(words[:1]) if words[0] else b"") + self._later.ids(words[1:]))
             ids = self._line_end.join(lines)
         return ids if end is None else ids + end.to_bytes(4, "little")
 
