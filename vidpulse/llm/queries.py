@@ -47,7 +47,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the training mix takes, in the order of training."""
     mixed = mixing.curriculum(_table(spark, folder, "documents").select("doc_id", "text", "source"))
     first = F.element_at(F.concat("positions", F.array(F.lit(2.0))), 1)  # documents not taken come last
-    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(first)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "positions").orderBy(first, F.xxhash64("doc_id"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
