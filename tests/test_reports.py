@@ -51,10 +51,11 @@ def test_view_quantiles_rank_bounds(spark, folder):
             if n == 0:
                 assert v is None
                 continue
-            # With few values no rank lies within 0.01 of q (n = 2 has fractions
-            # 0.5 and 1.0); the nearest rank above q is then the best possible.
             ranks = [i + 1 for i, x in enumerate(xs) if x == v]
-            assert ranks and any(abs(r / n - q) <= max(0.01, 1 / n) for r in ranks), (ch, q, v, n)
+            assert ranks
+            # With few values no rank may lie within 0.01 of q: n = 2 has fractions 0.5 and 1.0.
+            if any(abs(r / n - q) <= 0.01 for r in range(1, n + 1)):
+                assert any(abs(r / n - q) <= 0.01 for r in ranks), (ch, q, v, n)
 
 
 def test_heavy_hitters_bounds(spark):

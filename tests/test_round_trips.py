@@ -93,7 +93,7 @@ def test_stream_silver_upsert_matches_pooled_batch(spark, scratch):
     got = state.read_streamed_silver(spark, start, lake.table("s"))
     assert got.count() == got.select("video_id").distinct().count()
     topic = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
-    decoded = decode_into_columns(topic).where(F.col("video_id").isNotNull()).withColumn(
+    decoded = decode_into_columns(topic).withColumn(
         "processing_time", F.lit(None).cast("timestamp")
     )
     want = snapshots.upsert_latest(start, decoded, F.lit(None).cast("timestamp"))
@@ -131,17 +131,11 @@ def _python_reason(raw: bytes) -> str:
     except UnicodeDecodeError:
         return "not_utf8"
 
-    def pairs(items):
-        keys = [k for k, _ in items]
-        if len(keys) != len(set(keys)):
-            raise ValueError("repeated member")
-        return dict(items)
-
     def no_constants(name):
         raise ValueError(name)
 
     try:
-        doc = json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+        doc = json.loads(text, parse_constant=no_constants)
     except ValueError:
         return "not_json_object"
     if not isinstance(doc, dict):

@@ -7,16 +7,17 @@ that is not a JSON integer becomes null while the other members stand. Bytes
 that are not valid UTF-8, and text that is not a JSON object, decode to seven
 nulls. Everything stays inside the JVM (no Python per row).
 
-Validation parses with Spark's variant parser, which is stricter than the
-decoder on two rare inputs: text after the closing brace, and a member name
-that appears twice. Both are ``not_json_object`` for validation, while the
-decoder reads the object (the last of repeated members wins).
+Spark's parsers stop at the end of the first value, so text that goes on after
+its closing brace would pass. Both decoding and validation therefore parse the
+text as the first element of a list that ends in a null, and accept exactly
+these two elements. Of a repeated member name the last value counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from vidpulse.functions._cols import as_col
 from vidpulse.schemas import MESSAGE, MESSAGE_FIELDS
@@ -32,6 +33,16 @@ OK = "ok"
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def one_object(text, schema) -> Column:
+    """Text that is exactly one JSON object, parsed; anything else gives null.
+
+    The list is parsed once: the lambda only looks at the result.
+    """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), as_col(text), F.lit(",null]")), ArrayType(schema), options)
+    return F.transform(F.array(listed), lambda a: F.when((F.size(a) == 2) & F.get(a, F.lit(1)).isNull(), F.get(a, F.lit(0))))[0]
+
+
 def message_text(value) -> Column:
     """Message bytes (or text) as a string; invalid UTF-8 gives null."""
     c = as_col(value).cast("string")
@@ -45,7 +56,7 @@ def decode_message(value, schema=MESSAGE) -> Column:
     so selecting ``"<struct>.*"`` gives seven nulls for such rows.
     """
     text = message_text(value)
-    return F.from_json(text, schema)
+    return one_object(text, schema)
 
 
 def decoded_columns(struct_col: str = "m", fields=MESSAGE_FIELDS) -> list[Column]:
@@ -75,12 +86,15 @@ def encode_message(*cols) -> Column:
 def _member_type(doc: Column, name: str) -> Column:
     # Type name of one member: STRING, BIGINT, DECIMAL(..), VOID for JSON null,
     # and SQL null when the member is absent.
-    return F.schema_of_variant(F.variant_get(doc, f"$.{name}", "variant"))
+    return F.schema_of_variant(F.variant_get(doc, f"$[0].{name}", "variant"))
 
 
 def parsed_document(value) -> Column:
-    """The message text parsed as a variant; null when it is not valid JSON."""
-    return F.try_parse_json(as_col(value).cast("string"))
+    """The message text parsed as a variant, first in a list that ends in a null; null when it is not valid JSON.
+
+    Repeated member names need ``session.accept_repeated_members``.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), as_col(value).cast("string"), F.lit(",null]")))
 
 
 def validation_reason(value, doc=None) -> Column:
@@ -94,8 +108,10 @@ def validation_reason(value, doc=None) -> Column:
     """
     raw = as_col(value).cast("string")
     doc = parsed_document(value) if doc is None else as_col(doc)
-    # Valid JSON whose first non-blank character is "{" is an object.
-    is_object = raw.rlike(r"^\s*\{")
+    # Valid JSON whose first non-blank character is "{" is an object; the closing null must follow it.
+    closed = F.schema_of_variant(F.variant_get(doc, "$[1]", "variant")) == "VOID"
+    alone = F.variant_get(doc, "$[2]", "variant").isNull()
+    is_object = raw.rlike(r"^\s*\{") & F.coalesce(closed, F.lit(False)) & alone
     vid = _member_type(doc, "video_id")
 
     def bad(counter: str) -> Column:

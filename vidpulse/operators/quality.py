@@ -15,7 +15,7 @@ from vidpulse.functions import (
 )
 from vidpulse.functions.messages import OK, decode_into_columns, parsed_document
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
-from vidpulse.session import materialize
+from vidpulse.session import accept_repeated_members, materialize
 
 
 def decode_topic(topic: DataFrame, keep: list[str]) -> DataFrame:
@@ -25,6 +25,7 @@ def decode_topic(topic: DataFrame, keep: list[str]) -> DataFrame:
 
 def with_reason(topic: DataFrame) -> DataFrame:
     """Add the validation ``reason``; the JSON is parsed once, in its own projection."""
+    accept_repeated_members(topic.sparkSession)
     parsed = topic.withColumn("_doc", parsed_document("value"))
     return parsed.withColumn("reason", validation_reason("value", "_doc")).drop("_doc")
 
@@ -220,13 +221,14 @@ def approx_distinct_videos_per_hour(topic: DataFrame, lg_k: int = 14) -> DataFra
     Each task keeps one DataSketches HLL sketch per hour (``2^lg_k`` registers at
     most, sparse while the hour is small), and sketches are merged after the
     shuffle: the cost per hour is fixed, whatever the volume. ``lg_k`` 14 gives
-    a relative standard error of about 0.8%.
+    a relative standard error of about 0.8%. Sketches skip empty strings, so ids
+    are counted behind a letter.
     """
     decoded = decode_topic(topic.select("value"), [])
     observed = parse_observed("ingested_at")
     kept = decoded.where(F.col("video_id").isNotNull() & observed.isNotNull())
     return kept.groupBy(hour_bucket(observed).alias("hour")).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("video_id", lg_k)).cast("double").alias("videos_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("video_id")), lg_k)).cast("double").alias("videos_estimate")
     )
 
 

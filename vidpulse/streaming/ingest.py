@@ -116,7 +116,8 @@ def dedup_snapshots(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
     moved ``horizon`` past its first copy (``dropDuplicatesWithinWatermark``):
     state stays bounded, and a record observed long before it arrived is never
     dropped as late, since arrival order follows broker time. Sources without
-    a broker time (message folders) use the observation time instead. Records
+    a broker time (message folders) have no such order, so the first copy of every
+    message stays in the state and nothing is dropped as late. Records
     without a video or a valid observation time are not passed on.
     """
     keep = ["broker_time"] if "broker_time" in records.columns else []
@@ -125,7 +126,7 @@ def dedup_snapshots(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
     if keep:
         unique = kept.withWatermark("broker_time", horizon).dropDuplicatesWithinWatermark(list(MESSAGE_FIELDS))
     else:
-        unique = kept.withWatermark("_observed", horizon).dropDuplicates([*MESSAGE_FIELDS, "_observed"])
+        unique = kept.dropDuplicates(list(MESSAGE_FIELDS))
     return unique.select(*MESSAGE_FIELDS)
 
 

@@ -90,12 +90,14 @@ def silver_upsert(
 ) -> StreamingQuery:
     """Incremental Silver: the newest decoded message per video, stamped with its micro-batch.
 
+    Messages without a video id are one group, as in Silver itself.
+
     ``processing_time`` and ``ingestion_time`` are the time of the micro-batch
     that delivered the winning message, carried inside the state. The Silver
     table is the start table merged with these rows (``read_streamed_silver``).
     """
     use_utc(spark)
-    decoded = _with_video(read_topic_stream(spark, source)).withColumn("_batch_time", F.current_timestamp())
+    decoded = decode_records(read_topic_stream(spark, source)).withColumn("_batch_time", F.current_timestamp())
     newest = newest_per_video(decoded, ["_batch_time"])
     rows = newest.select(
         "video_id",
@@ -215,11 +217,14 @@ def hourly_views(
     changes_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    lateness: str = "72 hours",
 ) -> StreamingQuery:
-    """Peak views per video and observation hour; late records update their own hour."""
+    """Peak views per video and observation hour; late records update their own hour.
+
+    There is no watermark, which would drop records that come later than it
+    allows: the state keeps one row per video and hour on the chart.
+    """
     use_utc(spark)
-    obs = _observed(read_topic_stream(spark, source)).withWatermark("_observed", lateness)
+    obs = _observed(read_topic_stream(spark, source))
     agg = obs.groupBy("video_id", F.window("_observed", "1 hour").alias("w")).agg(
         F.max("viewCount").alias("max_views_hour")
     )
