@@ -229,10 +229,13 @@ def partition_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataF
 
     Rows whose ``ingested_at`` is not a valid time land in the null-date
     partition. Readers that filter on ``observed_date`` only list those folders.
+    Rows are gathered by day first, so that a day is not written by every task;
+    large days are split over several.
     """
     use_utc(spark)
     dated = bronze.withColumn("observed_date", day_bucket(parse_observed("ingested_at")))
-    dated.write.mode("errorifexists").partitionBy("observed_date").parquet(path)
+    by_day = spark.sql("SELECT /*+ REBALANCE(observed_date) */ * FROM {dated}", dated=dated)
+    by_day.write.mode("errorifexists").partitionBy("observed_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*bronze.columns, F.col("observed_date").cast("date"))
 

@@ -41,12 +41,8 @@ def load(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, sf_dir: str) -> TopicSource:
-    """The topic dump as a stream source, spread over the session's cores."""
-    return TopicSource(
-        fmt="parquet",
-        path=table_path(sf_dir, "topic_messages"),
-        spread=spark.sparkContext.defaultParallelism,
-    )
+    """The topic dump as a stream source; batches are decoded where they are read, without a shuffle."""
+    return TopicSource(fmt="parquet", path=table_path(sf_dir, "topic_messages"))
 
 
 def load_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
