@@ -76,15 +76,26 @@ def scan(points: np.ndarray, queries: np.ndarray, within: np.ndarray, step: int
     distance sought.
     """
     dims = points.shape[1]
-    a, b = queries[:, :step], points[:, :step]
-    partial = (a**2).sum(1)[:, None] + (b**2).sum(1)[None, :] - 2 * a @ b.T
 
     def allowed(d: int, limit: np.ndarray) -> np.ndarray:
         return limit * (d / dims) * (1 + doubt / np.sqrt(d)) ** 2 if d < dims else limit * (1 + 1e-9) + 1e-9
 
-    done = min(step, dims)
-    q, p = np.nonzero(partial <= allowed(done, within)[:, None])
-    distance = partial[q, p]
+    # While many pairs are left, a block is cheaper for all of them, in single
+    # precision; those kept are then computed anew.
+    a, b = queries.astype(np.float32), points.astype(np.float32)
+    slack = 1e-4 * (np.abs(a).max(initial=0) + np.abs(b).max(initial=0)) ** 2
+    partial, done = np.zeros((len(a), len(b)), np.float32), 0
+    while True:
+        block = slice(done, done + step)
+        partial -= 2 * a[:, block] @ b[:, block].T
+        partial += (a[:, block] ** 2).sum(1)[:, None]
+        partial += (b[:, block] ** 2).sum(1)[None, :]
+        done = min(done + step, dims)
+        left = partial <= (allowed(done, within) + slack).astype(np.float32)[:, None]
+        if done == dims or 10 * np.count_nonzero(left) <= left.size:
+            break
+    q, p = np.nonzero(left)
+    distance = ((queries[q, :done] - points[p, :done]) ** 2).sum(1)
     while done < dims:
         block = slice(done, done + step)
         distance = distance + ((queries[q, block] - points[p, block]) ** 2).sum(1)
