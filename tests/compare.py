@@ -14,6 +14,9 @@ TABLES = (
     "silver_current",
     "poll_responses",
     "response_batches",
+    "silver_changelog",
+    "title_history",
+    "video_channels",
 )
 
 

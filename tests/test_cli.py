@@ -9,6 +9,7 @@ from tests.conftest import data_dir
 from tests.test_responses import BODIES
 from vidpulse.__main__ import main
 from vidpulse.plans.lake import Lake
+from vidpulse.sources.bronze import read_bronze
 from vidpulse.sources.tables import overwrite_table, read_table
 
 
@@ -21,7 +22,7 @@ def test_backfill_then_refresh_all(spark, scratch, capsys):
     lake = Lake(os.path.join(scratch, "lake"))
     overwrite_table(spark.read.parquet(f"{data_dir('odd')}/bronze_history.parquet"), lake.bronze)
     assert main(["backfill", "--lake", lake.root, "--bodies", landing, "--bodies-format", "text"]) == 0
-    bronze = read_table(spark, lake.bronze, merge_schema=True)
+    bronze = read_bronze(spark, lake.bronze)
     assert bronze.where("video_id in ('a', 'b', 'z')").count() == 3
     assert main(["refresh-all", "--lake", lake.root]) == 0
     counts = dict(json.loads(capsys.readouterr().out.strip().splitlines()[-1]))

@@ -19,7 +19,7 @@ from vidpulse.plans.lake import Lake
 from vidpulse.schemas import MESSAGE_FIELDS, SILVER_FIELDS
 from vidpulse.sources.messages import TopicSource
 from vidpulse.sources.tables import overwrite_table, read_table
-from vidpulse.streaming import state
+from vidpulse.streaming import silver
 
 INTEGER = re.compile(r"^\s*[+-]?[0-9]+\s*$")
 
@@ -83,32 +83,71 @@ def test_stream_silver_upsert_matches_pooled_batch(spark, scratch):
     landing, files = staged(scratch)
     lake = Lake(os.path.join(scratch, "lake"))
     source = TopicSource(fmt="parquet", path=landing, max_files_per_trigger=1)
+    start = spark.read.parquet(f"{data_dir('odd')}/silver_current.parquet")
+    silver.create_streamed_silver(start, lake.silver, buckets=4)
+
+    def stream(checkpoint="s"):
+        silver.silver_upsert(
+            spark, source, lake.silver, lake.checkpoint(checkpoint), {"availableNow": True}, buckets=4
+        ).awaitTermination()
+
     land(landing, files[0])
-    state.silver_upsert(spark, source, lake.table("s"), lake.checkpoint("s"), {"availableNow": True}).awaitTermination()
+    stream()
     for f in files[1:]:
         land(landing, f)
-    state.silver_upsert(spark, source, lake.table("s"), lake.checkpoint("s"), {"availableNow": True}).awaitTermination()
-    state.silver_upsert(spark, source, lake.table("s"), lake.checkpoint("s"), {"availableNow": True}).awaitTermination()
-    start = spark.read.parquet(f"{data_dir('odd')}/silver_current.parquet")
-    got = state.read_streamed_silver(spark, start, lake.table("s"))
-    assert got.count() == got.select("video_id").distinct().count()
+    stream()
+    got = normalise(silver.read_streamed_silver(spark, lake.silver).collect())
+    stream("again")  # every batch once more
+    assert normalise(silver.read_streamed_silver(spark, lake.silver).collect()) == got
     topic = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
     decoded = decode_into_columns(topic).withColumn(
         "processing_time", F.lit(None).cast("timestamp")
     )
     want = snapshots.upsert_latest(start, decoded, F.lit(None).cast("timestamp"))
-    cols = ["video_id", "title", "channel", "published_at", "viewCount", "likeCount", "ingested_at"]
-    assert normalise(got.select(*cols).collect()) == normalise(want.select(*cols).collect())
+    times = ("processing_time", "ingestion_time")
+    assert [row[:-2] for row in got] == normalise(want.drop(*times).collect())
+    assert sum(row[0] is None for row in got) == 1
 
 
-def test_fold_streamed_silver(spark, scratch):
-    source = TopicSource(fmt="parquet", path=f"{data_dir('odd')}/topic_messages.parquet")
-    lake = Lake(os.path.join(scratch, "lake"))
-    state.silver_upsert(spark, source, lake.table("s"), lake.checkpoint("s"), {"availableNow": True}).awaitTermination()
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, scratch):
     start = spark.read.parquet(f"{data_dir('odd')}/silver_current.parquet")
-    state.fold_streamed_silver(spark, start, lake.table("s"), lake.silver)
-    folded = read_table(spark, lake.silver)
-    assert normalise(folded.collect()) == normalise(state.read_streamed_silver(spark, start, lake.table("s")).collect())
+    path = os.path.join(scratch, "silver")
+    silver.create_streamed_silver(start, path, buckets=8)
+
+    def files():
+        return {os.path.join(folder, f) for folder, _, names in os.walk(path) for f in names if f.endswith(".parquet")}
+
+    before = files()
+    silver.merge_batch(start.where("video_id is not null").limit(1), path, buckets=8)
+    assert len({os.path.dirname(f) for f in files() ^ before}) == 1
+    silver.merge_batch(start.limit(0), path, buckets=8)
+
+
+def test_folding_changes_never_changes_what_readers_see(spark, scratch):
+    lake = Lake(scratch)
+    given = spark.read.parquet(f"{data_dir('odd')}/silver_changelog.parquet")
+    old = f"{data_dir('odd')}/silver_current.parquet"
+    changes, folded = lake.table("changes"), lake.state("folded")
+    middle = given.approxQuantile("batch_id", [0.5], 0.0)[0]
+    given.where(F.col("batch_id") <= middle).write.parquet(changes)
+
+    def seen(path):
+        rows = silver.newest_rows(spark.read.parquet(path), silver.open_changes(spark, changes, folded))
+        return normalise(rows.collect())
+
+    first = seen(old)
+    silver.fold_changes(spark, old, changes, folded, f"{lake.silver}-1")
+    assert seen(old) != first or middle == 0  # the old table alone lacks the retired batches
+    assert seen(f"{lake.silver}-1") == first == normalise(read_table(spark, f"{lake.silver}-1").collect())
+    given.where(F.col("batch_id") > middle).write.mode("append").parquet(changes)
+    both = seen(f"{lake.silver}-1")
+    silver.fold_changes(spark, f"{lake.silver}-1", changes, folded, f"{lake.silver}-2")
+    assert seen(f"{lake.silver}-2") == both
+    # Rows that tie in time and counters may differ from those of a single fold: what Silver holds stays.
+    ranked = ["video_id", "ingested_at", "viewCount", "likeCount"]
+    at_once = queries.silver_compaction(spark, data_dir("odd")).select(*ranked)
+    assert normalise(read_table(spark, f"{lake.silver}-2").select(*ranked).collect()) == normalise(at_once.collect())
+    assert silver.open_changes(spark, changes, folded).count() == 0
 
 
 def test_silver_incremental_since_rows_exactly(spark):

@@ -6,6 +6,9 @@
     python -m vidpulse refresh-silver --lake ROOT [--since 2025-06-20T00:00:00]
     python -m vidpulse refresh-gold --lake ROOT
     python -m vidpulse backfill --lake ROOT --bodies PATH [--bodies-format text]
+    python -m vidpulse compact --lake ROOT
+
+Every command takes ``--format delta`` where the lake's tables are Delta tables.
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so cluster,
 memory and ``spark.checkpoint.dir`` settings come from ``spark-submit``.
@@ -52,18 +55,24 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--bodies", required=True)
     q.add_argument("--bodies-format", default="parquet", choices=["parquet", "text"])
 
+    q = sub.add_parser("compact", help="copy the small files of the topic stream into large ones")
+    q.add_argument("--lake", required=True)
+
+    for command in sub.choices.values():
+        command.add_argument("--format", default="parquet", choices=["parquet", "delta"], help="format of the lake's tables")
     args = parser.parse_args(argv)
 
     from pyspark.sql import SparkSession
 
     from vidpulse.plans import jobs
     from vidpulse.plans.lake import Lake
+    from vidpulse.sources.bronze import compact_bronze
     from vidpulse.sources.messages import TopicSource
     from vidpulse.sources.responses import read_bodies
     from vidpulse.streaming import ingest
 
     spark = SparkSession.builder.appName(f"vidpulse {args.command}").getOrCreate()
-    lake = Lake(args.lake)
+    lake = Lake(args.lake, fmt=args.format)
     result: object = None
     if args.command == "ingest":
         source = TopicSource(
@@ -71,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
         )
         trigger = {"availableNow": True} if args.available_now else None
         query = ingest.ingest_bronze(
-            spark, source, lake.bronze, lake.checkpoint("bronze"), trigger, partition_by_date=args.partition_by_date
+            spark, source, lake.bronze, lake.checkpoint("bronze"), trigger, lake.fmt, args.partition_by_date
         )
         query.awaitTermination()
     elif args.command == "refresh-all":
@@ -83,11 +92,15 @@ def main(argv: list[str] | None = None) -> int:
             since = dt.datetime.fromisoformat(args.since)
             if since.tzinfo is None:
                 since = since.replace(tzinfo=dt.timezone.utc)
-            result = str(jobs.refresh_silver_since(spark, lake.bronze, lake.silver, lake.state("silver_since"), since))
+            state = lake.state("silver_since")
+            result = str(jobs.refresh_silver_since(spark, lake.bronze, lake.silver, state, since, fmt=lake.fmt))
         else:
-            jobs.refresh_silver(spark, lake.bronze, lake.silver)
+            jobs.refresh_silver(spark, lake.bronze, lake.silver, fmt=lake.fmt)
     elif args.command == "backfill":
-        jobs.backfill_bronze_from_bodies(spark, read_bodies(spark, args.bodies, args.bodies_format), lake.bronze)
+        bodies = read_bodies(spark, args.bodies, args.bodies_format)
+        jobs.backfill_bronze_from_bodies(spark, bodies, lake.bronze, lake.fmt)
+    elif args.command == "compact":
+        result = str(compact_bronze(spark, lake.bronze, fmt=lake.fmt))
     if result is not None:
         print(json.dumps(result))
     return 0

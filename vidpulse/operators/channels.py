@@ -10,10 +10,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions import day_bucket, parse_observed, week_start
+from vidpulse.functions import day_bucket, parse_observed, pick_key, week_start
 from vidpulse.operators.observations import observations
 from vidpulse.operators.sequences import global_rank
-from vidpulse.operators.snapshots import latest_snapshot
+from vidpulse.operators.snapshots import NEWEST, latest_snapshot
 from vidpulse.session import materialize
 
 
@@ -40,6 +40,27 @@ def channel_latest_totals(bronze: DataFrame) -> DataFrame:
     )
 
 
+def channel_report_by_id(bronze: DataFrame, owners: DataFrame) -> DataFrame:
+    """Current videos, views and likes per channel id, named as on the channel's newest snapshot.
+
+    Videos whose owner is unknown are grouped by channel name instead.
+    """
+    owned = newest_per_video(bronze).join(owners.select("video_id", "channel_id"), "video_id", "left")
+    unowned_name = F.when(F.col("channel_id").isNull(), F.col("channel"))
+    newest = F.min(F.struct(pick_key(owned.schema, NEWEST).alias("order"), "channel"))
+    return (
+        owned.groupBy("channel_id", unowned_name.alias("_name"))
+        .agg(
+            newest["channel"].alias("channel"),
+            F.count("*").alias("videos"),
+            F.sum("viewCount").alias("total_views"),
+            F.sum("likeCount").alias("total_likes"),
+            F.max("viewCount").alias("max_views"),
+        )
+        .drop("_name")
+    )
+
+
 def channel_share_of_views(bronze: DataFrame) -> DataFrame:
     """Each channel's share of all current views, ranked.
 

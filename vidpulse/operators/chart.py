@@ -89,6 +89,11 @@ def chart_runs(bronze: DataFrame, gap_seconds: int = 3600) -> DataFrame:
 
 
 def video_title_history(bronze: DataFrame) -> DataFrame:
+    """Versions of each video's (title, channel) over all of Bronze."""
+    return title_versions(observations(bronze))
+
+
+def title_versions(observed: DataFrame) -> DataFrame:
     """Versions of each video's (title, channel): one per run of unchanged values.
 
     Rows are ordered by observation time, then title and channel (nulls last).
@@ -98,7 +103,7 @@ def video_title_history(bronze: DataFrame) -> DataFrame:
     segmented scan per video and UTC day; each version's end is the next
     version's start, found by an equi-join on the version number.
     """
-    rows = materialize(observations(bronze).select("video_id", "observed", "title", "channel").distinct())
+    rows = materialize(observed.select("video_id", "observed", "title", "channel").distinct())
     day = day_bucket("observed")
     order = ["observed", "title", "channel"]
     prev = previous_row(rows, "video_id", order, ["observed", "title", "channel"], day)

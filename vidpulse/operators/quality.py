@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, VariantType
 
 from vidpulse.functions import (
     hour_bucket,
@@ -13,7 +14,7 @@ from vidpulse.functions import (
     seconds_between,
     validation_reason,
 )
-from vidpulse.functions.messages import OK, decode_into_columns, parsed_document
+from vidpulse.functions.messages import OK, decode_into_columns, message_text, one_object, parsed_document
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 from vidpulse.session import accept_repeated_members, materialize
 
@@ -350,3 +351,34 @@ def ingest_latency_hourly(bronze: DataFrame, accuracy: int = 10000) -> DataFrame
         "max_delay_seconds",
         "late_rows",
     )
+
+
+def message_field_inventory(topic: DataFrame) -> DataFrame:
+    """Which members the topic's messages carry, of which JSON type, how often and since when.
+
+    A record counts once per member name and type. Integers are numbers written
+    without fraction or exponent, of up to 38 digits.
+    """
+    members = one_object(message_text("value"), MapType(StringType(), VariantType()))
+
+    def named_type(member: Column) -> Column:
+        kind = F.schema_of_variant(member["value"])
+        whole = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | kind.rlike(r"^DECIMAL\((19|[23]\d),0\)$")
+        name = (
+            F.when(kind == "STRING", "string")
+            .when(whole, "integer")
+            .when(kind == "BOOLEAN", "boolean")
+            .when(kind == "VOID", "null")
+            .when(kind.startswith("OBJECT"), "object")
+            .when(kind.startswith("ARRAY"), "array")
+            .otherwise("fraction")
+        )
+        return F.struct(member["key"].alias("name"), name.alias("type"))
+
+    found = F.array_distinct(F.transform(F.map_entries(members), named_type))
+    return (
+        topic.select("broker_time", F.inline(found))
+        .groupBy("name", "type")
+        .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
+        .withColumn("in_schema", F.col("name").isin(*MESSAGE_FIELDS))
+    )

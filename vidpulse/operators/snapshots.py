@@ -12,12 +12,13 @@ the result is appended; matched rows are untouched and a rerun inserts nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vidpulse.functions import By, parse_published, window_order
+from vidpulse.functions import By, hour_bucket, parse_observed, parse_published, pick_key, window_order
 from vidpulse.schemas import BRONZE_FIELDS, SILVER_FIELDS
 
 KEYS = ("video_id",)
@@ -63,12 +64,6 @@ def dedup_by_key(
     return keep_one(df, keys, order)
 
 
-def with_audit_time(df: DataFrame, name: str, now=None) -> DataFrame:
-    """Stamp every row with the run's clock (``now`` when given, for reproducible runs)."""
-    clock = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    return df.withColumn(name, clock)
-
-
 def first_snapshot(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Each key's earliest snapshot (what the Silver load keeps)."""
     return keep_one(df, keys, FIRST)
@@ -79,6 +74,27 @@ def latest_snapshot(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return keep_one(df, keys, NEWEST)
 
 
+def thin(bronze: DataFrame, before: dt.datetime) -> DataFrame:
+    """Bronze with at most three snapshots per video and hour observed before ``before``: first, newest and peak.
+
+    First and newest snapshots and hourly peaks stay as they are. Later rows and
+    rows without a valid observation time are all kept.
+    """
+    timed = bronze.withColumn("observed", parse_observed("ingested_at"))
+    old = F.coalesce(F.col("observed") < F.lit(before).cast("timestamp"), F.lit(False))
+    rest = [By(c) for c in ("title", "channel", "published_at", "processing_time")]
+    orders = [
+        [By("observed"), By("viewCount"), By("likeCount"), *rest],
+        [By("observed", True), By("viewCount", True), By("likeCount", True), *rest],
+        [By("viewCount", True), By("observed"), By("likeCount", True), *rest],
+    ]
+    row = F.struct(*bronze.columns).alias("row")
+    picks = [F.min(F.struct(pick_key(timed.schema, order).alias("order"), row))["row"] for order in orders]
+    hours = timed.where(old).groupBy("video_id", hour_bucket("observed").alias("hour"))
+    kept = hours.agg(F.array_distinct(F.array(*picks)).alias("rows")).select(F.inline("rows"))
+    return timed.where(~old).select(*bronze.columns).unionByName(kept)
+
+
 def bronze_columns(df: DataFrame) -> DataFrame:
     """Project a (possibly widened) Bronze batch to the eight Bronze columns."""
     return df.select(*BRONZE_FIELDS)

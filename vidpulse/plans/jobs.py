@@ -10,21 +10,27 @@ succeeded.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.functions import day_bucket, parse_observed
 from vidpulse.operators import chart, gold, snapshots
+from vidpulse.operators.observations import observations
 from vidpulse.operators.responses import bodies_to_snapshots
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE_FIELDS, GOLD_TABLES
-from vidpulse.session import use_utc
+from vidpulse.session import materialize, use_utc
+from vidpulse.sources.bronze import append_bronze, bronze_parts, read_bronze
+from vidpulse.sources.buckets import BUCKETS, bucket_of, write_buckets
 from vidpulse.sources.tables import (
     append_table,
     overwrite_table,
     read_table,
+    switch_table_location,
     table_exists,
+    table_location,
 )
 
 
@@ -56,24 +62,11 @@ def create_silver(
     use_utc(spark)
     if table_exists(spark, silver_path, fmt):
         raise FileExistsError(f"a Silver table already exists at {silver_path}")
-    bronze = read_table(spark, bronze_path, fmt, merge_schema=True)
-    rows = snapshots.silver_candidates(bronze, run_time(now))
+    rows = snapshots.silver_candidates(read_bronze(spark, bronze_path, fmt), run_time(now))
     rows.write.format(fmt).mode("errorifexists").save(silver_path)
     return read_table(spark, silver_path, fmt).count()
 
 
-def insert_into_silver(
-    spark: SparkSession, silver_path: str, candidates: DataFrame, fmt: str = "parquet"
-) -> None:
-    """Insert-only merge of Silver-shaped rows: append those whose key is absent."""
-    if fmt == "delta":
-        _delta_merge_insert(spark, silver_path, candidates)
-        return
-    silver = read_table(spark, silver_path, fmt)
-    fresh = snapshots.new_rows(silver, candidates.select(*silver.columns))
-    append_table(fresh, silver_path, fmt)
-
-
 def create_or_merge(
     spark: SparkSession, rows: DataFrame, path: str, keys: tuple[str, ...] = ("video_id",), fmt: str = "parquet"
 ) -> None:
@@ -101,11 +94,8 @@ def refresh_silver(
     unchanged Bronze inserts nothing, because every candidate key is then found.
     """
     use_utc(spark)
-    if not table_exists(spark, silver_path, fmt):
-        create_silver(spark, bronze_path, silver_path, now, fmt)
-        return
-    bronze = read_table(spark, bronze_path, fmt, merge_schema=True)
-    insert_into_silver(spark, silver_path, snapshots.silver_candidates(bronze, run_time(now)), fmt)
+    bronze = read_bronze(spark, bronze_path, fmt)
+    create_or_merge(spark, snapshots.silver_candidates(bronze, run_time(now)), silver_path, fmt=fmt)
 
 
 def insert_new_videos(
@@ -117,7 +107,45 @@ def insert_new_videos(
     never reach Silver and its schema stays as it is.
     """
     use_utc(spark)
-    insert_into_silver(spark, silver_path, snapshots.silver_candidates(batch, run_time(now)), fmt)
+    create_or_merge(spark, snapshots.silver_candidates(batch, run_time(now)), silver_path, fmt=fmt)
+
+
+def unseen_rows(
+    spark: SparkSession, bronze_path: str, state_path: str, since: dt.datetime | None = None, fmt: str = "parquet"
+) -> tuple[DataFrame, dict[str, dt.datetime]]:
+    """The Bronze rows that a job has not read yet, and the marks to record once it is done.
+
+    Each Bronze writer has its own mark at ``state_path``: the newest
+    ``processing_time`` that the job has read of it. A backfill that started early
+    and was committed late is therefore found in full. ``since`` replaces the
+    marks of all writers. The filter on ``processing_time`` is pushed into the
+    scan, so row groups outside the range are skipped; on a Bronze partitioned by
+    ``processing_date`` (see ``ingest_bronze``) whole folders are pruned too.
+    """
+    marks = {}
+    if table_exists(spark, state_path):
+        marks = {row.writer: row.last_processing_time for row in read_table(spark, state_path).collect()}
+    unseen = newest = None
+    for writer, rows in bronze_parts(spark, bronze_path, fmt).items():
+        if (seen := since or marks.get(writer)) is not None:
+            mark = F.lit(seen).cast("timestamp")
+            if "processing_date" in rows.columns:
+                rows = rows.where(F.col("processing_date").isNull() | (F.col("processing_date") >= F.to_date(mark)))
+            rows = rows.where(F.col("processing_time") > mark)
+        rows = rows.select(*BRONZE_FIELDS)
+        last = rows.agg(F.max("processing_time").alias("last_processing_time")).withColumn("writer", F.lit(writer))
+        unseen = rows if unseen is None else unseen.unionByName(rows)
+        newest = last if newest is None else newest.unionByName(last)
+    if unseen is None:
+        raise FileNotFoundError(f"no Bronze table at {bronze_path}")
+    return unseen, marks | {row.writer: row.last_processing_time for row in newest.collect() if row.last_processing_time}
+
+
+def record_marks(spark: SparkSession, marks: dict[str, dt.datetime], state_path: str) -> None:
+    """Store the marks of ``unseen_rows``, one row per Bronze writer."""
+    if marks:
+        rows = [(time, writer) for writer, time in marks.items()]
+        overwrite_table(spark.createDataFrame(rows, "last_processing_time timestamp, writer string"), state_path)
 
 
 def refresh_silver_since(
@@ -129,36 +157,15 @@ def refresh_silver_since(
     now: dt.datetime | None = None,
     fmt: str = "parquet",
 ) -> dt.datetime | None:
-    """Incremental Silver refresh from the Bronze micro-batches written after ``since``.
+    """Incremental Silver refresh from the Bronze rows that earlier refreshes have not seen (see ``unseen_rows``).
 
-    ``since`` defaults to the last processed batch time recorded at
-    ``state_path``. The filter on ``processing_time`` is pushed into the scan, so
-    row groups outside the range are skipped; on a Bronze partitioned by
-    ``processing_date`` (see ``ingest_bronze``) whole folders are pruned too.
-    The new last processed time is recorded after the merge.
+    Returns the newest ``processing_time`` read so far.
     """
     use_utc(spark)
-    if since is None and table_exists(spark, state_path):
-        since = read_table(spark, state_path).agg(F.max("last_processing_time")).first()[0]
-    bronze = read_table(spark, bronze_path, fmt, merge_schema=True)
-    if since is not None:
-        mark = F.lit(since).cast("timestamp")
-        if "processing_date" in bronze.columns:
-            # Bronze laid out by processing date: prune whole folders first.
-            bronze = bronze.where(F.col("processing_date") >= F.to_date(mark))
-        bronze = bronze.where(F.col("processing_time") > mark)
-    bronze = bronze.select(*BRONZE_FIELDS)
-    candidates = snapshots.silver_candidates(bronze, run_time(now))
-    if table_exists(spark, silver_path, fmt):
-        insert_into_silver(spark, silver_path, candidates, fmt)
-    else:
-        candidates.write.format(fmt).mode("errorifexists").save(silver_path)
-    newest = bronze.agg(F.max("processing_time")).first()[0]
-    if newest is not None:
-        mark = spark.createDataFrame([(newest,)], "last_processing_time timestamp")
-        overwrite_table(mark, state_path)
-        return newest
-    return since
+    fresh, marks = unseen_rows(spark, bronze_path, state_path, since, fmt)
+    create_or_merge(spark, snapshots.silver_candidates(fresh, run_time(now)), silver_path, fmt=fmt)
+    record_marks(spark, marks, state_path)
+    return max(marks.values(), default=since)
 
 
 def gold_tables(silver: DataFrame) -> dict[str, DataFrame]:
@@ -207,21 +214,23 @@ def read_gold(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return read_table(spark, lake.gold(name), lake.fmt)
 
 
-def backfill_bronze_from_bodies(spark: SparkSession, bodies: DataFrame, bronze_path: str) -> None:
-    """Append the snapshots of landed raw bodies to Bronze.
+def backfill_bronze_from_bodies(
+    spark: SparkSession, bodies: DataFrame, bronze_path: str, fmt: str = "parquet"
+) -> None:
+    """Append the snapshots of landed raw bodies to Bronze, also while streams write to it.
 
     The rows carry this run's ``processing_time`` and, as added columns, the
     ``poll_id`` and ``position`` they came from (Bronze accepts new columns).
     """
     use_utc(spark)
     snaps = bodies_to_snapshots(bodies).withColumn("processing_time", F.current_timestamp())
-    append_table(snaps.select(*BRONZE_FIELDS, "poll_id", "position"), bronze_path, merge_schema=True)
+    append_bronze(spark, snaps.select(*BRONZE_FIELDS, "poll_id", "position"), bronze_path, fmt)
 
 
-def append_batch(spark: SparkSession, batch: DataFrame, bronze_path: str) -> DataFrame:
-    """Append a Bronze batch, accepting new columns; returns Bronze read with merged schema."""
-    append_table(batch, bronze_path, merge_schema=True)
-    return read_table(spark, bronze_path, merge_schema=True)
+def append_batch(spark: SparkSession, batch: DataFrame, bronze_path: str, fmt: str = "parquet") -> DataFrame:
+    """Append a Bronze batch, accepting new columns; returns Bronze with the columns of all writers."""
+    append_bronze(spark, batch, bronze_path, fmt)
+    return read_bronze(spark, bronze_path, fmt, schema=None)
 
 
 def partition_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
@@ -240,21 +249,27 @@ def partition_by_day(spark: SparkSession, bronze: DataFrame, path: str) -> DataF
     return back.select(*bronze.columns, F.col("observed_date").cast("date"))
 
 
-HISTORY_BUCKETS = 64
-
+def thin_catalog_table(spark: SparkSession, table: str, before: dt.datetime) -> str:
+    """Thin the Bronze rows observed before ``before`` (see ``snapshots.thin``) in a catalog table.
 
-def _history_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("video_id"), F.lit(buckets)).cast("int")
+    The thinned table is a new folder, to which the catalog is switched in one
+    step: readers see the old rows or the thinned ones. The old folder stays
+    until they are done with it.
+    """
+    use_utc(spark)
+    source = table_location(spark, table).rstrip("/")
+    target = f"{source}-thinned-{uuid.uuid4().hex[:12]}"
+    snapshots.thin(read_table(spark, source), before).write.mode("errorifexists").parquet(target)
+    switch_table_location(spark, table, target)
+    return target
 
 
-def write_title_history(
-    spark: SparkSession, bronze: DataFrame, history_path: str, buckets: int = HISTORY_BUCKETS
-) -> None:
+def write_title_history(spark: SparkSession, bronze: DataFrame, history_path: str, buckets: int = BUCKETS) -> None:
     """Build the title history from Bronze, stored in ``buckets`` hash buckets of video_id."""
     use_utc(spark)
-    history = chart.video_title_history(bronze).withColumn("bucket", _history_bucket(buckets))
-    # One file per bucket: rows are shuffled by bucket before the write.
-    history.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(history_path)
+    if table_exists(spark, history_path):
+        raise FileExistsError(f"a title history already exists at {history_path}")
+    write_buckets(chart.video_title_history(bronze), history_path, buckets)
 
 
 def merge_title_history(
@@ -262,7 +277,7 @@ def merge_title_history(
     bronze_path: str,
     history_path: str,
     since: dt.datetime,
-    buckets: int = HISTORY_BUCKETS,
+    buckets: int = BUCKETS,
 ) -> None:
     """Merge the Bronze rows written after ``since`` into the title history.
 
@@ -273,20 +288,65 @@ def merge_title_history(
     stages the new files and swaps the buckets when the job commits.
     """
     use_utc(spark)
-    bronze = read_table(spark, bronze_path, merge_schema=True).select(*BRONZE_FIELDS)
+    bronze = read_bronze(spark, bronze_path)
     fresh = bronze.where(F.col("processing_time") > F.lit(since).cast("timestamp"))
     touched = chart.observations(fresh).select("video_id").distinct()
-    recomputed = chart.video_title_history(bronze.join(touched, "video_id", "left_semi")).withColumn(
-        "bucket", _history_bucket(buckets)
-    )
+    recomputed = chart.video_title_history(bronze.join(touched, "video_id", "left_semi"))
+    _replace_histories(spark, touched, recomputed, history_path, buckets)
+
+
+def _replace_histories(
+    spark: SparkSession, touched: DataFrame, recomputed: DataFrame, history_path: str, buckets: int
+) -> None:
+    """Store new histories of the ``touched`` videos; the others in their buckets are written as they were."""
+    rewritten = touched.select(bucket_of(buckets).alias("bucket")).distinct()
     existing = read_table(spark, history_path)
-    rewritten = touched.select(_history_bucket(buckets).alias("bucket")).distinct()
-    kept = existing.join(rewritten, "bucket", "left_semi").join(touched, "video_id", "left_anti")
-    (
-        kept.unionByName(recomputed)
-        .repartition("bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(history_path)
-    )
+    kept = existing.join(rewritten, "bucket", "left_semi").join(touched, "video_id", "left_anti").drop("bucket")
+    write_buckets(kept.unionByName(recomputed), history_path, buckets)
+
+
+def extend_title_history(
+    spark: SparkSession,
+    bronze_path: str,
+    history_path: str,
+    state_path: str,
+    since: dt.datetime | None = None,
+    buckets: int = BUCKETS,
+    fmt: str = "parquet",
+) -> None:
+    """Merge the Bronze rows written since the last merge into the title history, reading only those.
+
+    The versions that a video has and its new rows are put in order of time, and
+    runs of equal title and channel become its versions. A late row can so split
+    or extend an older version. ``merge_title_history`` reads all Bronze rows of
+    the changed videos instead, which also finds when a split version went on.
+    The marks of the merge are kept at ``state_path``, as in ``refresh_silver_since``.
+    """
+    use_utc(spark)
+    fresh, marks = unseen_rows(spark, bronze_path, state_path, since, fmt)
+    columns = ["video_id", "observed", "title", "channel"]
+    new = materialize(observations(fresh).select(*columns).distinct())
+    touched = new.select("video_id").distinct()
+    known = read_table(spark, history_path).withColumnRenamed("valid_from", "observed").select(*columns)
+    versions = chart.title_versions(known.join(touched, "video_id", "left_semi").unionByName(new))
+    _replace_histories(spark, touched, versions, history_path, buckets)
+    record_marks(spark, marks, state_path)
+
+
+def erase_videos(spark: SparkSession, videos: DataFrame, tables: dict[str, str]) -> list[tuple[str, int, int]]:
+    """Erase every row of the given ``video_id``s from tables (name to path); rows erased and left per table.
+
+    Each table is replaced, so no file of it holds an erased row afterwards. The
+    rows that stay are written to the shared working folder first and remain
+    there until ``session.drop_materialized``, should the replacement be cut short.
+    """
+    counts = []
+    videos = videos.select("video_id").where("video_id is not null").distinct()
+    for name, path in tables.items():
+        table = read_table(spark, path, merge_schema=True)
+        before = table.count()
+        left = materialize(table.join(videos, "video_id", "left_anti").select(*table.columns))
+        overwrite_table(left, path)
+        after = left.count()
+        counts.append((name, before - after, after))
+    return counts

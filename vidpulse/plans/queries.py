@@ -11,20 +11,25 @@ everything present, then stop.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vidpulse.functions import encode_message
 from vidpulse.functions.messages import decode_into_columns
-from vidpulse.operators import chart, channels, gold, growth, quality, regions, responses, snapshots
+from vidpulse.operators import chart, channels, forecast, gold, growth, quality, regions, responses, snapshots
 from vidpulse.operators.observations import view_growth as _view_growth
 from vidpulse.plans import jobs
 from vidpulse.plans.lake import Lake
-from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
+from vidpulse.schemas import BRONZE, BRONZE_FIELDS, MESSAGE, MESSAGE_FIELDS
 from vidpulse.session import use_utc, work_dir
+from vidpulse.sources.bronze import append_bronze, compact_bronze as _compact_bronze, read_bronze
+from vidpulse.sources.buckets import write_buckets
 from vidpulse.sources.messages import TopicSource, spread, write_messages
-from vidpulse.sources.tables import compact_catalog_table, overwrite_table, read_table
-from vidpulse.streaming import ingest, state
+from vidpulse.sources.tables import compact_catalog_table, overwrite_table, read_table, table_location
+from vidpulse.streaming import ingest, silver, state
 
 BATCH = {"availableNow": True}
 
@@ -195,9 +200,7 @@ def backfill_bronze_from_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Landed raw bodies appended to Bronze as snapshots, with their poll and position."""
     lake = Lake(work_dir(spark, "backfill_bronze_from_bodies"))
     jobs.backfill_bronze_from_bodies(spark, load(spark, sf_dir, "poll_responses"), lake.bronze)
-    return read_table(spark, lake.bronze, merge_schema=True).select(
-        "poll_id", "position", *MESSAGE_FIELDS
-    )
+    return read_bronze(spark, lake.bronze, schema=None).select("poll_id", "position", *MESSAGE_FIELDS)
 
 
 def encode_bronze_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -219,14 +222,53 @@ def replay_messages_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Bronze storage ------------------------------------------------------------------
 
 
-def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Register Bronze as a catalog table, compact it, and read it back by name."""
-    lake = Lake(work_dir(spark, "compact_bronze"))
+def _bronze_through_catalog(
+    spark: SparkSession, sf_dir: str, name: str, rewrite: Callable[[SparkSession, str], str]
+) -> DataFrame:
+    """Bronze after ``rewrite`` has moved a catalog table over it to a new folder."""
+    lake = Lake(work_dir(spark, name))
     overwrite_table(load(spark, sf_dir, "bronze_history"), lake.bronze)
-    name = "bronze_" + lake.root.rsplit("-", 1)[-1]
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{lake.bronze}'")
-    compact_catalog_table(spark, name)
-    return spark.table(name)
+    table = "bronze_" + lake.root.rsplit("-", 1)[-1]
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{lake.bronze}'")
+    try:
+        rewrite(spark, table)
+        return read_table(spark, table_location(spark, table))
+    finally:
+        spark.sql(f"DROP TABLE {table}")  # the entry in the catalog; the files stay
+
+
+def compact_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze as a catalog table, with its files compacted."""
+    return _bronze_through_catalog(spark, sf_dir, "compact_bronze", compact_catalog_table)
+
+
+def thin_old_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze with at most three snapshots per video and hour before 2025-06-23 00:00 UTC."""
+    before = dt.datetime(2025, 6, 23, tzinfo=dt.timezone.utc)
+    return _bronze_through_catalog(
+        spark, sf_dir, "thin_old_bronze", lambda spark, table: jobs.thin_catalog_table(spark, table, before)
+    )
+
+
+def rebuild_from_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bronze, Silver and Gold from the landed bodies alone; returns channel performance."""
+    lake = Lake(work_dir(spark, "rebuild_from_bodies"))
+    jobs.backfill_bronze_from_bodies(spark, load(spark, sf_dir, "poll_responses"), lake.bronze, lake.fmt)
+    jobs.refresh_all(spark, lake.bronze, lake)
+    return jobs.read_gold(spark, lake, "channel_performance")
+
+
+def erase_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All rows of one channel's videos erased from copies of the four tables that hold them; Gold is rebuilt."""
+    lake = Lake(work_dir(spark, "erase_channel"))
+    tables = {name: lake.table(name) for name in ("bronze_history", "silver_changelog", "title_history")}
+    tables["silver_current"] = lake.silver
+    for name, path in tables.items():
+        overwrite_table(load(spark, sf_dir, name), path)
+    owned = load(spark, sf_dir, "video_channels").where(F.col("channel_id") == "UCMKDj8U9BPZ6PUQKyYdCO")
+    counts = jobs.erase_videos(spark, owned, tables)
+    jobs.refresh_gold(spark, lake)
+    return spark.createDataFrame(counts, "table_name string, rows_erased bigint, rows_left bigint")
 
 
 def partition_bronze_by_day(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -242,6 +284,25 @@ def append_widened_batch(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jobs.append_batch(spark, load(spark, sf_dir, "bronze_widened"), lake.bronze)
 
 
+def shared_bronze(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """One Bronze table from its history, the streamed topic and a batch with added columns, compacted in between."""
+    use_utc(spark)
+    lake = Lake(work_dir(spark, "shared_bronze"))
+    added = StructType().add("commentCount", "long").add("region", "string").fields
+
+    def stream() -> None:
+        source, checkpoint = topic(spark, sf_dir), lake.checkpoint("bronze")
+        message = StructType(MESSAGE.fields + added)
+        ingest.ingest_bronze(spark, source, lake.bronze, checkpoint, BATCH, lake.fmt, schema=message).awaitTermination()
+
+    append_bronze(spark, load(spark, sf_dir, "bronze_history"), lake.bronze, lake.fmt)
+    stream()
+    append_bronze(spark, load(spark, sf_dir, "bronze_widened"), lake.bronze, lake.fmt)
+    _compact_bronze(spark, lake.bronze, fmt=lake.fmt)
+    stream()  # goes on from its checkpoint
+    return read_bronze(spark, lake.bronze, lake.fmt, StructType(BRONZE.fields + added))
+
+
 # Streams -------------------------------------------------------------------------
 
 
@@ -278,8 +339,18 @@ def stream_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_silver_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver kept up to date from the topic stream, newest snapshot per video."""
     lake = Lake(work_dir(spark, "stream_silver_upsert"))
-    state.silver_upsert(spark, topic(spark, sf_dir), lake.table("silver_changes"), lake.checkpoint("silver"), BATCH).awaitTermination()
-    return state.read_streamed_silver(spark, load(spark, sf_dir, "silver_current"), lake.table("silver_changes"))
+    silver.create_streamed_silver(load(spark, sf_dir, "silver_current"), lake.silver)
+    silver.silver_upsert(spark, topic(spark, sf_dir), lake.silver, lake.checkpoint("silver"), BATCH).awaitTermination()
+    return silver.read_streamed_silver(spark, lake.silver)
+
+
+def silver_compaction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The changes that a stream has written for Silver, folded into the table."""
+    lake = Lake(work_dir(spark, "silver_compaction"))
+    silver.fold_changes(
+        spark, table_path(sf_dir, "silver_current"), table_path(sf_dir, "silver_changelog"), lake.state("folded"), lake.silver
+    )
+    return read_table(spark, lake.silver)
 
 
 def stream_channel_running_max(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -356,12 +427,26 @@ def chart_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def video_title_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the bucketed title history table; later batches merge into it."""
+    """The title history of all but the last day of Bronze batches, with that day merged in."""
     lake = Lake(work_dir(spark, "video_title_history"))
-    jobs.write_title_history(spark, load(spark, sf_dir, "bronze_history"), lake.table("title_history"))
+    bronze = load(spark, sf_dir, "bronze_history")
+    newest = bronze.agg(F.max("processing_time")).first()[0] or dt.datetime(1970, 1, 2)
+    since = newest - dt.timedelta(days=1)
+    jobs.write_title_history(spark, bronze.where(F.col("processing_time") <= F.lit(since)), lake.table("title_history"))
+    jobs.merge_title_history(spark, table_path(sf_dir, "bronze_history"), lake.table("title_history"), since)
     return read_table(spark, lake.table("title_history")).drop("bucket")
 
 
+def merge_title_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The given title history with the Bronze batches after 2025-06-20 00:00 UTC merged in."""
+    lake = Lake(work_dir(spark, "merge_title_history"))
+    since = dt.datetime(2025, 6, 20, tzinfo=dt.timezone.utc)
+    history = lake.table("title_history")
+    write_buckets(load(spark, sf_dir, "title_history"), history)
+    jobs.extend_title_history(spark, table_path(sf_dir, "bronze_history"), history, lake.state("title_history"), since)
+    return read_table(spark, history).drop("bucket")
+
+
 def daily_view_gain(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Peak views per video and day, with the gain since the previous day."""
     return growth.daily_view_gain(load(spark, sf_dir, "bronze_history"))
@@ -372,6 +457,12 @@ def rolling_24h_gain(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.rolling_24h_gain(load(spark, sf_dir, "bronze_history"))
 
 
+def forecast_views(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Views of charting videos after 2025-06-23 00:00 UTC, forecast from the snapshots before."""
+    cutoff = dt.datetime(2025, 6, 23, tzinfo=dt.timezone.utc)
+    return forecast.forecast_views(load(spark, sf_dir, "bronze_history"), cutoff)
+
+
 def peak_gain_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hour with each video's largest gain."""
     return growth.peak_gain_hour(load(spark, sf_dir, "bronze_history"))
@@ -402,6 +493,11 @@ def channel_latest_totals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return channels.channel_latest_totals(load(spark, sf_dir, "bronze_history"))
 
 
+def channel_report_by_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Current videos, views and likes per channel id; channels that share a name are kept apart."""
+    return channels.channel_report_by_id(load(spark, sf_dir, "bronze_history"), load(spark, sf_dir, "video_channels"))
+
+
 def channel_share_of_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each channel's ranked share of current views."""
     return channels.channel_share_of_views(load(spark, sf_dir, "bronze_history"))
@@ -440,6 +536,11 @@ def message_validation_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quality.message_validation_report(load_topic(spark, sf_dir))
 
 
+def message_field_inventory(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The members that messages really carry, with their types, to decide on new Bronze columns."""
+    return quality.message_field_inventory(load_topic(spark, sf_dir))
+
+
 def quarantine_bad_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split the topic: well-formed records to Bronze, the rest to a quarantine table."""
     lake = Lake(work_dir(spark, "quarantine_bad_messages"))

@@ -63,19 +63,19 @@ def append_table(
     writer.save(path)
 
 
-def file_stats(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Number of data files and their total bytes under ``path`` (metadata only)."""
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files under ``path``, asked of the file system in one call."""
     p, fs = _jvm_path(spark, path)
-    files = fs.listFiles(p, True)
-    count = total = 0
-    while files.hasNext():
-        status = files.next()
-        name = status.getPath().getName()
-        if name.startswith("_") or name.startswith("."):
-            continue
-        count += 1
-        total += status.getLen()
-    return count, total
+    return fs.getContentSummary(p).getLength()
+
+
+def subfolders(spark: SparkSession, path: str, holding: str = "") -> list[str]:
+    """Names of the folders in ``path``, sorted; none if it does not exist. ``holding`` names a file that they must hold."""
+    p, fs = _jvm_path(spark, path)
+    if not fs.exists(p):
+        return []
+    found = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(name for name in found if not holding or fs.exists(_jvm_path(spark, f"{path}/{name}/{holding}")[0]))
 
 
 def compact_table(
@@ -94,8 +94,7 @@ def compact_table(
     switches to ``target`` in one step (a catalog ``SET LOCATION`` or a pointer
     swap), so they see the old files or the new ones, never a mix.
     """
-    _, total = file_stats(spark, path)
-    n = max(1, math.ceil(total / target_file_bytes))
+    n = max(1, math.ceil(folder_bytes(spark, path) / target_file_bytes))
     df = read_table(spark, path, fmt, merge_schema=True)
     df.repartition(n).write.format(fmt).mode("errorifexists").save(target)
     return target

@@ -4,7 +4,8 @@ Each function declares a stateless (or watermark-bounded) streaming plan and
 starts it with a checkpoint. Every sink is a file sink, whose commit log
 (``_spark_metadata``) plus the checkpoint give exactly-once output: a restart
 neither loses nor repeats a micro-batch. Only the stream may write to its
-sink folder; readers follow the sink's commit log.
+sink folder; readers follow the sink's commit log. A second stream into the same
+Bronze table writes to a folder of its own (``sources.bronze.writer_path``).
 """
 
 from __future__ import annotations
@@ -12,27 +13,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from vidpulse.functions import parse_observed
 from vidpulse.functions.messages import decode_into_columns
 from vidpulse.operators.responses import bodies_to_snapshots
-from vidpulse.schemas import MESSAGE_FIELDS
+from vidpulse.schemas import MESSAGE, MESSAGE_FIELDS
 from vidpulse.session import use_utc
 from vidpulse.sources.messages import TopicSource, read_topic_stream
 from vidpulse.sources.responses import read_bodies_stream
 
 
-def decode_records(records: DataFrame) -> DataFrame:
-    """The seven message columns decoded from each record's ``value``.
+def decode_records(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
+    """The message columns (by default seven) decoded from each record's ``value``.
 
     JSON is parsed once per record (see ``decode_into_columns``).
     """
-    return decode_into_columns(records)
+    return decode_into_columns(records, schema=schema)
 
 
-def to_bronze(records: DataFrame) -> DataFrame:
+def to_bronze(records: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Bronze rows: decoded message plus the micro-batch time."""
-    return decode_records(records).withColumn("processing_time", F.current_timestamp())
+    return decode_records(records, schema).withColumn("processing_time", F.current_timestamp())
 
 
 def start(
@@ -70,15 +72,18 @@ def ingest_bronze(
     trigger: dict | None = None,
     fmt: str = "parquet",
     partition_by_date: bool = False,
+    schema: StructType = MESSAGE,
 ) -> StreamingQuery:
     """Decode topic records and append them to Bronze, resuming from the checkpoint.
 
     One row per record, repeats included; malformed records give seven nulls.
     With ``partition_by_date`` the rows are laid out by ``processing_date`` (the
     UTC date of the micro-batch), so incremental readers skip whole folders.
+    A ``schema`` with more members than ``MESSAGE`` adds columns to the table, also
+    after a restart; rows written before have null there.
     """
     use_utc(spark)
-    rows = to_bronze(read_topic_stream(spark, source))
+    rows = to_bronze(read_topic_stream(spark, source), schema)
     parts = None
     if partition_by_date:
         rows = rows.withColumn("processing_date", F.to_date("processing_time"))
@@ -94,6 +99,7 @@ def ingest_bodies(
     trigger: dict | None = None,
     landing_fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Watch a landing folder of response bodies and append their snapshots to Bronze.
 
@@ -104,7 +110,7 @@ def ingest_bodies(
     use_utc(spark)
     bodies = read_bodies_stream(spark, landing_path, landing_fmt, max_files_per_trigger)
     snaps = bodies_to_snapshots(bodies).withColumn("processing_time", F.current_timestamp())
-    return start(snaps, bronze_path, checkpoint, trigger, name="ingest_bodies")
+    return start(snaps, bronze_path, checkpoint, trigger, fmt, "ingest_bodies")
 
 
 def dedup_snapshots(records: DataFrame, horizon: str = "24 hours") -> DataFrame:
@@ -137,9 +143,10 @@ def ingest_deduplicated(
     checkpoint: str,
     trigger: dict | None = None,
     horizon: str = "24 hours",
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Append only first occurrences of each message to Bronze; dedup state lives in the checkpoint."""
     use_utc(spark)
     unique = dedup_snapshots(read_topic_stream(spark, source), horizon)
     stamped = unique.withColumn("processing_time", F.current_timestamp())
-    return start(stamped, bronze_path, checkpoint, trigger, name="ingest_deduplicated")
+    return start(stamped, bronze_path, checkpoint, trigger, fmt, "ingest_deduplicated")

@@ -1,4 +1,4 @@
-"""Stateful streams: latest snapshot per video, streaming Silver, running aggregates.
+"""Stateful streams: latest snapshot per video, running aggregates.
 
 Every job here is a Structured Streaming aggregation in update mode. State
 lives in the checkpoint's state store, keyed by the grouping columns, and the
@@ -12,16 +12,19 @@ watermark so that state of closed hours is dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vidpulse.functions import By, hours_between, parse_observed, parse_published, pick_key
+from vidpulse.functions import By, hours_between, parse_observed, pick_key
 from vidpulse.operators.observations import with_previous
-from vidpulse.schemas import MESSAGE_FIELDS, SILVER_FIELDS
+from vidpulse.schemas import MESSAGE_FIELDS
 from vidpulse.session import use_utc
 from vidpulse.sources.messages import TopicSource, read_topic_stream
-from vidpulse.streaming.changelog import changelog_writer, current_rows, read_changelog
+from vidpulse.sources.tables import table_exists
+from vidpulse.streaming.changelog import BATCH, changelog_writer, current_rows, read_changelog
 from vidpulse.streaming.ingest import decode_records
 
 # Newest message first: observation text, then counters descending; then the
@@ -37,12 +40,13 @@ NEWEST_MESSAGE = [
 
 
 def start_update(
-    df: DataFrame, changes_path: str, checkpoint: str, trigger: dict | None, name: str
+    df: DataFrame, changes: str | Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, name: str
 ) -> StreamingQuery:
+    """Store the changed rows of each micro-batch in the changelog ``changes``, or hand them to that function."""
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changes_path))
+        .foreachBatch(changelog_writer(changes) if isinstance(changes, str) else changes)
         .queryName(name)
     )
     if trigger:
@@ -85,83 +89,43 @@ def read_latest_state(spark: SparkSession, changes_path: str) -> DataFrame:
     return current_rows(read_changelog(spark, changes_path), ["video_id"]).select(*MESSAGE_FIELDS)
 
 
-def silver_upsert(
-    spark: SparkSession, source: TopicSource, changes_path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Incremental Silver: the newest decoded message per video, stamped with its micro-batch.
-
-    Messages without a video id are one group, as in Silver itself.
-
-    ``processing_time`` and ``ingestion_time`` are the time of the micro-batch
-    that delivered the winning message, carried inside the state. The Silver
-    table is the start table merged with these rows (``read_streamed_silver``).
-    """
-    use_utc(spark)
-    decoded = decode_records(read_topic_stream(spark, source)).withColumn("_batch_time", F.current_timestamp())
-    newest = newest_per_video(decoded, ["_batch_time"])
-    rows = newest.select(
-        "video_id",
-        "title",
-        "channel",
-        parse_published("published_at").alias("published_at"),
-        "viewCount",
-        "likeCount",
-        "ingested_at",
-        F.col("_batch_time").alias("processing_time"),
-        F.col("_batch_time").alias("ingestion_time"),
-    )
-    return start_update(rows, changes_path, checkpoint, trigger, "silver_upsert")
-
-
-def read_streamed_silver(spark: SparkSession, start: DataFrame, changes_path: str) -> DataFrame:
-    """Silver after the stream: start rows and streamed rows, newest per video wins.
-
-    On a full tie of observation and counters a start row wins, then the least
-    title and channel.
-    """
-    streamed = current_rows(read_changelog(spark, changes_path), ["video_id"]).select(*SILVER_FIELDS)
-    pooled = start.select(*SILVER_FIELDS).withColumn("_side", F.lit(0)).unionByName(
-        streamed.withColumn("_side", F.lit(1))
-    )
-    w = Window.partitionBy("video_id").orderBy(
-        F.col("ingested_at").desc_nulls_last(),
-        F.col("viewCount").desc_nulls_last(),
-        F.col("likeCount").desc_nulls_last(),
-        F.col("_side").asc(),
-        F.col("title").asc_nulls_last(),
-        F.col("channel").asc_nulls_last(),
-        F.col("processing_time").asc_nulls_last(),
+def _channel_totals(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("channel").agg(
+        F.max("max_views").alias("max_views"),
+        F.sum("records").cast("long").alias("records"),
+        F.count("*").alias("videos"),
     )
-    return pooled.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank", "_side")
-
-
-def fold_streamed_silver(spark: SparkSession, start: DataFrame, changes_path: str, target: str) -> None:
-    """Write the streamed Silver (start table merged with the changelog) as one table at ``target``.
-
-    Readers can then move to ``target`` (a catalog location switch) and the
-    changelog partitions it covers can be retired.
-    """
-    read_streamed_silver(spark, start, changes_path).write.mode("errorifexists").parquet(target)
 
 
 def channel_running_max(
     spark: SparkSession, source: TopicSource, changes_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running records and peak views per (channel, video), updated each micro-batch."""
+    """Running peak views, records and videos per channel; each micro-batch publishes the channels it changed.
+
+    The state is kept per channel and video, so that videos are counted once.
+    Totals are published beside it, at ``<changes_path>_totals``.
+    """
     use_utc(spark)
     pairs = _with_video(read_topic_stream(spark, source)).groupBy("channel", "video_id").agg(
         F.count("*").alias("records"), F.max("viewCount").alias("max_views")
     )
-    return start_update(pairs, changes_path, checkpoint, trigger, "channel_running_max")
+    write_pairs, write_totals = changelog_writer(changes_path), changelog_writer(f"{changes_path}_totals")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_pairs(batch, batch_id)
+        if not table_exists(batch.sparkSession, changes_path):
+            return  # nothing has arrived yet
+        changes = read_changelog(batch.sparkSession, changes_path)
+        changed = changes.where(F.col(BATCH) == batch_id).select(F.col("channel").alias("_changed")).distinct()
+        current = current_rows(changes, ["channel", "video_id"])
+        write_totals(_channel_totals(current.join(changed, F.col("channel").eqNullSafe(F.col("_changed")), "left_semi")), batch_id)
+
+    return start_update(pairs, publish, checkpoint, trigger, "channel_running_max")
 
 
 def read_channel_running_max(spark: SparkSession, changes_path: str) -> DataFrame:
-    pairs = current_rows(read_changelog(spark, changes_path), ["channel", "video_id"])
-    return pairs.groupBy("channel").agg(
-        F.max("max_views").alias("max_views"),
-        F.sum("records").cast("long").alias("records"),
-        F.count("*").alias("videos"),
-    )
+    totals = current_rows(read_changelog(spark, f"{changes_path}_totals"), ["channel"])
+    return totals.select("channel", "max_views", "records", "videos")
 
 
 def messages_per_hour(
@@ -255,8 +219,5 @@ __all__ = [
     "read_channel_running_max",
     "read_latest_state",
     "read_messages_per_hour",
-    "read_streamed_silver",
-    "fold_streamed_silver",
     "read_view_growth",
-    "silver_upsert",
 ]
