@@ -12,14 +12,22 @@ from vidpulse.session import materialize
 
 
 def chart_tenure(bronze: DataFrame) -> DataFrame:
-    """First and last observation, snapshots, distinct hours and days per video."""
-    obs = observations(bronze)
-    return obs.groupBy("video_id").agg(
-        F.min("observed").alias("first_seen"),
-        F.max("observed").alias("last_seen"),
-        F.count("*").alias("snapshots"),
-        F.countDistinct(hour_bucket("observed")).alias("observed_hours"),
-        F.countDistinct(day_bucket("observed")).alias("observed_days"),
+    """First and last observation, snapshots, distinct hours and days per video.
+
+    Rows are reduced to hours, then to days, so that nothing has to be counted as distinct.
+    """
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
+    hours = observations(bronze).groupBy("video_id", hour_bucket("observed").alias("hour")).agg(
+        F.min("observed").alias("first_seen"), F.max("observed").alias("last_seen"), F.count("*").alias("snapshots")
+    )
+    days = hours.groupBy("video_id", day_bucket("hour").alias("day")).agg(
+        *span, F.sum("snapshots").alias("snapshots"), F.count("*").alias("observed_hours")
+    )
+    return days.groupBy("video_id").agg(
+        *span,
+        F.sum("snapshots").alias("snapshots"),
+        F.sum("observed_hours").alias("observed_hours"),
+        F.count("*").alias("observed_days"),
     )
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
@@ -57,20 +56,14 @@ def well_formed(topic: DataFrame) -> DataFrame:
 def split_topic(topic: DataFrame, bronze_path: str, quarantine_path: str) -> None:
     """Write well-formed records to Bronze and the others, with their reason, to quarantine.
 
-    Records are classified once and kept (memory, spilling to disk) for the two
-    writes; each record lands in exactly one of the two tables. Lost cached
-    blocks are recomputed from the source, so an executor loss costs time, not
-    rows.
+    The topic is read and classified once for each table, rather than kept on the
+    executors. A record's class depends on its value alone, so each record lands in
+    exactly one of the two.
     """
-    classified = with_reason(topic).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decode_into_columns(classified.where(F.col("reason") == OK))
-        good.withColumn("processing_time", F.current_timestamp()).write.mode(
-            "errorifexists"
-        ).parquet(bronze_path)
-        quarantined(classified).write.mode("errorifexists").parquet(quarantine_path)
-    finally:
-        classified.unpersist()
+    classified = with_reason(topic)
+    good = decode_into_columns(classified.where(F.col("reason") == OK))
+    good.withColumn("processing_time", F.current_timestamp()).write.mode("errorifexists").parquet(bronze_path)
+    quarantined(classified).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def bronze_quality_report(bronze: DataFrame) -> DataFrame:

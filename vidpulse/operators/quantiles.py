@@ -27,8 +27,10 @@ from vidpulse.session import materialize
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, accuracy: int = 10000) -> DataFrame:
     """``groups`` plus ``median`` (double) of the non-null ``value`` per group.
 
-    Groups whose values are all null are absent; join the result to the group
-    list when they must appear with a null median.
+    The groups must be few, as hours of the day are: one row for each is
+    broadcast, so that the values need no shuffle. Groups whose values are all
+    null are absent; join the result to the group list when they must appear with
+    a null median.
     """
     groups = list(groups)
     vals = materialize(df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v")))
@@ -45,6 +47,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, accuracy: int
         F.floor((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
         F.ceil((F.col("_n") + 1) / 2).cast("long").alias("_k2"),
     )
+    bounds = F.broadcast(materialize(bounds))
     marked = vals.join(bounds, groups)
     below = marked.groupBy(*groups).agg(F.sum((F.col("_v") < F.col("_lo")).cast("long")).alias("_below"))
     inside = (
@@ -54,7 +57,7 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, accuracy: int
     )
     w = Window.partitionBy(*groups).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (
-        inside.join(below, groups)
+        inside.join(F.broadcast(below), groups)
         .join(bounds.select(*groups, "_k1", "_k2"), groups)
         .withColumn("_upto", F.col("_below") + F.sum("_c").over(w))
         .withColumn("_from", F.col("_upto") - F.col("_c") + 1)
