@@ -209,3 +209,19 @@ def test_bodies_stream_from_text_files(spark, scratch):
     ingest.ingest_bodies(spark, landing, lake.bronze, lake.checkpoint("t"), ONCE, landing_fmt="text").awaitTermination()
     got = sorted((r.video_id, r.viewCount, r.likeCount) for r in read_table(spark, lake.bronze).collect())
     assert got == [("a", 100, 10), ("b", 300, 0), ("z", 0, 0)]
+
+
+def test_folded_changelog_reads_the_same(spark, scratch):
+    from vidpulse.streaming.changelog import changelog_writer, current_rows, read_changelog
+
+    plain, folded = os.path.join(scratch, "plain"), os.path.join(scratch, "folded")
+    writers = changelog_writer(plain, ["k"]), changelog_writer(folded, ["k"], fold_every=2)
+    batches = [[(None, 0), ("a", 0)], [("a", 1)], [("b", 2)], [("a", 3), ("c", 3)], [("b", 4)], [(None, 5)]]
+    for i, rows in enumerate(batches):
+        for write in writers:
+            write(spark.createDataFrame(rows, "k string, v int"), i)
+            write(spark.createDataFrame(rows, "k string, v int"), i)  # a replay
+        got, want = (normalise(current_rows(read_changelog(spark, p), ["k"]).collect()) for p in (folded, plain))
+        assert got == want
+    assert sorted(os.listdir(folded + "_folded")) == ["1", "3"]
+    assert read_changelog(spark, folded).count() < read_changelog(spark, plain).count()

@@ -40,13 +40,13 @@ NEWEST_MESSAGE = [
 
 
 def start_update(
-    df: DataFrame, changes: str | Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, name: str
+    df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None, name: str
 ) -> StreamingQuery:
-    """Store the changed rows of each micro-batch in the changelog ``changes``, or hand them to that function."""
+    """Hand the changed rows of each micro-batch to ``write``."""
     writer = (
         df.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(changelog_writer(changes) if isinstance(changes, str) else changes)
+        .foreachBatch(write)
         .queryName(name)
     )
     if trigger:
@@ -80,9 +80,8 @@ def latest_state(
     best row by observation order, not by arrival.
     """
     use_utc(spark)
-    return start_update(
-        newest_per_video(_with_video(read_topic_stream(spark, source))), changes_path, checkpoint, trigger, "latest_state"
-    )
+    newest = newest_per_video(_with_video(read_topic_stream(spark, source)))
+    return start_update(newest, changelog_writer(changes_path, ["video_id"]), checkpoint, trigger, "latest_state")
 
 
 def read_latest_state(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -109,7 +108,8 @@ def channel_running_max(
     pairs = _with_video(read_topic_stream(spark, source)).groupBy("channel", "video_id").agg(
         F.count("*").alias("records"), F.max("viewCount").alias("max_views")
     )
-    write_pairs, write_totals = changelog_writer(changes_path), changelog_writer(f"{changes_path}_totals")
+    write_pairs = changelog_writer(changes_path, ["channel", "video_id"])
+    write_totals = changelog_writer(f"{changes_path}_totals", ["channel"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_pairs(batch, batch_id)
@@ -143,7 +143,7 @@ def messages_per_hour(
     out = pairs.select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "video_id", "records"
     )
-    return start_update(out, changes_path, checkpoint, trigger, "messages_per_hour")
+    return start_update(out, changelog_writer(changes_path, ["window_start", "video_id"]), checkpoint, trigger, "messages_per_hour")
 
 
 def read_messages_per_hour(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -168,7 +168,7 @@ def channel_hourly(
         F.count("*").alias("records"), F.max("viewCount").alias("max_views")
     )
     out = agg.select(F.col("w.start").alias("window_start"), "channel", "records", "max_views")
-    return start_update(out, changes_path, checkpoint, trigger, "channel_hourly")
+    return start_update(out, changelog_writer(changes_path, ["window_start", "channel"]), checkpoint, trigger, "channel_hourly")
 
 
 def read_channel_hourly(spark: SparkSession, changes_path: str) -> DataFrame:
@@ -193,7 +193,7 @@ def hourly_views(
         F.max("viewCount").alias("max_views_hour")
     )
     out = agg.select("video_id", F.col("w.start").alias("hour"), "max_views_hour")
-    return start_update(out, changes_path, checkpoint, trigger, "hourly_views")
+    return start_update(out, changelog_writer(changes_path, ["video_id", "hour"]), checkpoint, trigger, "hourly_views")
 
 
 def read_view_growth(spark: SparkSession, changes_path: str) -> DataFrame:
