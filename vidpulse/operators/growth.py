@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vidpulse.functions import hour_bucket, hours_between
 from vidpulse.operators.observations import (
     daily_peaks,
     hourly_peaks,
     observations,
+    peaks,
     view_growth,
     with_previous,
 )
@@ -67,6 +69,23 @@ def peak_gain_hour(bronze: DataFrame) -> DataFrame:
     )
 
 
+def view_surge_alerts(bronze: DataFrame, factor: float = 2.0, least_rates: int = 3) -> DataFrame:
+    """Hours in which a video gained views more than ``factor`` times as fast as is usual for it.
+
+    ``rate`` is the gain per hour since the previous observed hour, and
+    ``usual_rate`` the exact median of the video's earlier rates, of which
+    there must be ``least_rates`` or more. The window sees one row per video
+    and observed hour.
+    """
+    hourly = peaks(observations(bronze, require_views=True), hour_bucket("observed"), "hour", "views")
+    gains = with_previous(hourly, "video_id", "hour", ["views"])
+    rates = gains.withColumn("rate", (F.col("views") - F.col("prev_views")) / hours_between("hour", "prev_hour"))
+    earlier = Window.partitionBy("video_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    judged = rates.withColumns({"usual_rate": F.percentile("rate", F.lit(0.5)).over(earlier), "_rates": F.count("rate").over(earlier)})
+    surging = (F.col("_rates") >= least_rates) & (F.col("rate") > 0) & (F.col("rate") > factor * F.col("usual_rate"))
+    return judged.where(surging).select("video_id", "hour", "views", "rate", "usual_rate")
+
+
 def velocity_leaderboard(bronze: DataFrame, k: int = 10, window_hours: int = 24) -> DataFrame:
     """The ``k`` videos that gained the most views in the last ``window_hours`` of data.
 

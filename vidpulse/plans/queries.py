@@ -468,6 +468,11 @@ def peak_gain_hour(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.peak_gain_hour(load(spark, sf_dir, "bronze_history"))
 
 
+def view_surge_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hours in which a video gained views more than twice as fast as is usual for it."""
+    return growth.view_surge_alerts(load(spark, sf_dir, "bronze_history"))
+
+
 def velocity_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten videos that gained most in the last 24 hours of data."""
     return growth.velocity_leaderboard(load(spark, sf_dir, "bronze_history"))
