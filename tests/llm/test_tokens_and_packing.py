@@ -23,6 +23,13 @@ def test_encoder_equals_tokenizer(text):
     assert np.frombuffer(ENCODER(text, None), "<u4").tolist() == ids
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text(alphabet="\n\n\n \taB1.", max_size=12))
+def test_blank_lines_are_encoded_like_the_tokenizer_does(text):
+    ids = ENCODER._tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ENCODER(text, None), "<u4").tolist() == ids
+
+
 def check(bins, counts, capacity):
     held = Counter()
     for b in bins:

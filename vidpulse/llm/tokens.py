@@ -13,6 +13,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_TEXT = 2
 
 _SPACE_RUN = re.compile(r"\s\s")
+#: Any run of white space but one blank line inside a text, which is always two line ends.
+_OTHER_RUN = re.compile(r"\s\s(?:(?<!\n\n)|(?!\S))")
 _MARKS = ".,;:!?"
 
 
@@ -74,9 +76,9 @@ class Encoder:
 
     Such a tokenizer never joins characters across the border between a word
     and the space before the next, so each distinct word is encoded once and
-    then looked up. Texts with runs of white space, whose splitting depends on
-    what follows, are encoded as they are. The table of words starts anew when
-    it holds ``most``, which bounds its memory.
+    then looked up. Texts with runs of white space other than blank lines, whose
+    splitting depends on what follows, are encoded as they are. The table of
+    words starts anew when it holds ``most``, which bounds its memory.
     """
 
     def __init__(self, path: str, most: int = 600_000):
@@ -91,7 +93,7 @@ class Encoder:
     def __call__(self, text: str | None, end: int | None = END_OF_TEXT) -> bytes:
         """The ids as little-endian unsigned 32-bit integers, with ``end`` after them."""
         text = text or ""
-        if _SPACE_RUN.search(text):
+        if _SPACE_RUN.search(text) and _OTHER_RUN.search(text):
             ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         else:
             lines = []
