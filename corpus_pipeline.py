@@ -6,7 +6,7 @@ the stage before it kept. All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vidpulse.llm import exact, mixing, packing, quality, queries, simhash
@@ -19,16 +19,29 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored.where(F.col("score") >= queries.KEEP_SCORE).select(*docs.columns)
 
 
+def _with_row_key(docs: DataFrame, first: Column) -> DataFrame:
+    """The documents with ``row_key``, which no two rows share and which sorts by ``first``, then by id.
+
+    Ids serve as they are if none is missing or repeated. Otherwise rows are
+    numbered in a written table, so that the numbers stay the same when read again.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    return materialize(docs.withColumn("row_key", F.struct(first.alias("first"), "doc_id", F.monotonically_increasing_id().alias("row"))))
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return exact.exact_duplicates(docs).where("kept").select(*docs.columns)
+    """Keep one document, the one with the largest id, of each group of equal texts."""
+    keyed = _with_row_key(docs, F.col("doc_id").isNotNull())
+    return exact.exact_duplicates(keyed, id_column="row_key").where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    dropped = groups.groupBy("doc_id").agg(F.min(F.col("doc_id") != F.col("component_id")).alias("dropped")).where("dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    keyed = _with_row_key(docs, F.col("doc_id").isNull())
+    groups = simhash.near_duplicates(keyed, id_column="row_key", shingle=3, max_bits=2)
+    dropped = groups.where(F.col("row_key") != F.col("component_id")).select("row_key")
+    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from vidpulse.llm import exact, simhash
 from vidpulse.llm.components import connected_components
 
@@ -114,3 +115,20 @@ def test_components_of_chains_and_stars(spark):
     edges = spark.createDataFrame([*chain, *star, (5, 5), (240, 239), (239, 240)], "x long, y long")
     roots = dict(connected_components(edges).collect())
     assert roots == {**{i: 100 for i in range(100, 141)}, **{i: 7 for i in (7, *range(200, 241))}} | ({240: 7})
+
+
+def test_one_document_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up rows: a table loaded twice, and rows without ids.
+    equal = [(1, "river stone"), (1, "river stone"), (None, "river stone"), (4, "cloud"), (4, "cloud"), (None, "paper"), (None, "paper"), (4, "window")]
+    docs = spark.createDataFrame(equal, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_exact_duplicates(spark, docs, "")
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, "river stone"), (4, "cloud"), (4, "window"), (None, "paper")]
+
+    alike = [*equal, (3, "River stone"), (1, "river STONE"), (None, "RIVER stone"), (None, "Paper")]
+    docs = spark.createDataFrame(alike, "doc_id long, text string").repartition(3)
+    found = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(((r.doc_id, r.text.lower()) for r in found.collect()), key=str) == [(1, "river stone"), (4, "cloud"), (4, "window"), (None, "paper")]
+
+    unique = spark.createDataFrame([(1, "river stone"), (3, "River stone"), (5, "river stone")], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_exact_duplicates(spark, unique, "").orderBy("doc_id").collect()] == [3, 5]
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, unique, "").collect()] == [1]
