@@ -40,6 +40,14 @@ def test_quality_on_held_out_documents(spark):
     assert quality.score(docs.limit(0).drop("n_chars"), unlabelled).count() == 0
 
 
+def test_an_id_that_many_rows_share_teaches_once(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(quality, "fit", lambda samples, labels: taught.append((len(samples), labels.tolist())))
+    docs = spark.createDataFrame([(0, f"copy {i % 7}") for i in range(300)] + [(1, "one"), (2, "two")], "doc_id long, text string")
+    quality.train(docs, spark.createDataFrame([(0, 1), (0, 1), (1, 0), (2, 1)], "doc_id long, quality int"))
+    assert taught == [(3, [1.0, 0.0, 1.0])]
+
+
 RULES = [url_filter.Rule("com/", "allow"), url_filter.Rule("example.com/en/", "block"), url_filter.Rule("www.example.com/en/", "allow")]
 
 

@@ -109,7 +109,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     """Learn from the labelled documents, ``most`` of them at most, chosen by a hash of the id.
 
     The bound keeps the sample's features small enough for one machine; scoring
-    covers every document. Labels that are null are left out. Without labelled
+    covers every document. Rows that repeat an id count as one document, whose
+    features are the smallest of theirs. Labels that are null are left out. Without labelled
     documents every score is 0.5.
     """
     chosen = labels.where(F.col(label_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
@@ -122,7 +123,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     def slots(texts: pd.Series, lengths: pd.Series) -> pd.Series:
         return pd.Series([features(t, n)[0].tobytes() for t, n in zip(texts, lengths)])
 
-    sample = rows.join(F.broadcast(chosen), "id").select("id", "label", slots("text", "length").alias("slots")).toPandas().sort_values(["id", "label"])
+    labelled = rows.join(F.broadcast(chosen.distinct()), "id").select("id", "label", slots("text", "length").alias("slots"))
+    sample = labelled.groupBy("id", "label").agg(F.min("slots").alias("slots")).toPandas().sort_values(["id", "label"])
     samples = []
     for packed in sample["slots"]:
         at = np.frombuffer(packed, np.int32)
