@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 from hypothesis import given, settings
@@ -80,6 +80,31 @@ def test_bin_completion_beats_or_equals_best_fit():
     assert packing.bin_completion({}, 1024) == []
 
 
+def undominated(left, room, slack):
+    """All undominated fillings by trying every number of every size."""
+    found = set()
+    for numbers in product(*(range(n + 1) for n in left.values())):
+        held = dict(zip(left, numbers))
+        waste = room - sum(size * n for size, n in held.items())
+        if 0 <= waste <= slack:
+            spare = [size for size in left if left[size] > held[size]]
+            if not any(size <= waste or any(0 < size - own <= waste for own in held if held[own]) for size in spare):
+                found.add((waste, tuple(sorted(size for size, n in held.items() for _ in range(n)))))
+    return found
+
+
+def test_fillings_are_all_undominated_ones():
+    rng = random.Random(6)
+    for _ in range(300):
+        left = {size: rng.randint(1, 3) for size in rng.sample(range(1, 30), 5)}
+        room, slack = rng.randint(1, 60), rng.randint(0, 12)
+        found = [(waste, tuple(sorted(sizes))) for waste, sizes in filter(None, packing._fillings(left, room, slack))]
+        assert len(found) == len(set(found)) and set(found) == undominated(left, room, slack)
+        assert [waste for waste, _ in found] == sorted(waste for waste, _ in found)
+    assert next(packing._fillings({400: 5, 125: 9}, 500, 100)) == (0, (125,) * 4)
+    assert (0, (300, 300)) in packing._fillings({size: 2 for size in range(300, 425)}, 600, 0)
+
+
 def test_packed_documents(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choice(("cat", "dog", "tree")) for _ in range(rng.choice((3, 40, 200, 700))))) for i in range(150)]

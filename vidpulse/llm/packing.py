@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
@@ -27,16 +28,12 @@ class Bins:
 
 
 class _Stock:
-    """How many items of each size are left; finds the largest that fits in constant time."""
+    """How many items of each size are left, and a bit for every such size."""
 
     def __init__(self, counts: Mapping[int, int]):
         self.left = {size: n for size, n in counts.items() if n > 0}
         self.mask = sum(1 << size for size in self.left)
 
-    def largest(self, room: int) -> int:
-        """The largest size up to ``room``, or 0."""
-        return (self.mask & ((2 << room) - 1)).bit_length() - 1 if room > 0 and self.mask & ((2 << room) - 1) else 0
-
     def add(self, size: int, n: int) -> None:
         now = self.left.get(size, 0) + n
         if now:
@@ -78,44 +75,49 @@ def best_fit(counts: Mapping[int, int], capacity: int) -> list[Bins]:
     return [Bins(times, sizes) for groups in alike.values() for times, sizes in groups]
 
 
-def _fillings(stock: _Stock, room: int, slack: int, most: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated ways to fill ``room`` that waste at most ``slack``: (waste, sizes), least waste first.
+def _fillings(left: Mapping[int, int], room: int, slack: int) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+    """All undominated ways to fill ``room`` that waste at most ``slack``: (waste, sizes), least waste first.
 
-    A filling is dominated if a larger item that is left could take the place
-    of one of its own. The search goes on until a filling wastes nothing or
-    ``most`` have been seen.
+    A filling is dominated if an item that is left fits into its waste, or if a
+    larger one could take the place of one of its own. Subset sums tell which
+    items can still fill the room exactly, so only those are tried. None stands
+    for a dead end, so that the caller can count them.
     """
-    found: list[tuple[int, tuple[int, ...]]] = []
-    seen = 0
-
-    def extend(room: int, top: int, chosen: tuple[int, ...]) -> bool:
-        nonlocal seen
-        size = stock.largest(min(room, top))
-        while size and stock.left[size] <= chosen.count(size):
-            size = stock.largest(size - 1)
-        if not size:
-            seen += 1
-            if room <= slack:
-                found.append((room, chosen))
-            return room == 0 or seen >= most
-        while size:
-            if stock.left[size] > chosen.count(size):
-                if extend(room - size, size, (*chosen, size)):
-                    return True
-                if room - size > slack and stock.largest(size - 1) * 2 < size and not chosen:
-                    break  # smaller items only waste more
-            size = stock.largest(size - 1)
-        return False
-
-    extend(room, room, ())
-
-    def dominated(waste: int, sizes: tuple[int, ...]) -> bool:
-        return any((better := stock.largest(size + waste)) > size and stock.left[better] > sizes.count(better) for size in set(sizes)) if waste else False
-
-    return sorted({f for f in found if not dominated(*f)}, key=lambda f: (f[0], len(f[1]), tuple(-s for s in f[1])))
-
-
-def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000, fillings: int = 60) -> list[Bins]:
+    sizes = sorted(size for size in left if size <= room)
+    # Bit n of sums[i] tells whether the i smallest sizes can add up to n.
+    sums, every = [1], (2 << room) - 1
+    for size in sizes:
+        mask, n, some = sums[-1], min(left[size], room // size), 1
+        while n and mask != every:
+            some = min(some, n)
+            mask |= (mask << some * size) & every
+            n, some = n - some, 2 * some
+        sums.append(mask)
+
+    def extend(room: int, below: int, waste: int, chosen: dict[int, int]) -> Iterator[tuple[int, ...] | None]:
+        if not room:
+            fits = any(left[size] > chosen.get(size, 0) for size in sizes[: bisect_right(sizes, waste)])
+            yield None if fits else tuple(size for size, n in chosen.items() for _ in range(n))
+            return
+        for i in range(min(below, bisect_right(sizes, room)) - 1, -1, -1):
+            if not sums[i + 1] >> room & 1:
+                break
+            size = sizes[i]
+            if any(left[larger] > chosen.get(larger, 0) for larger in sizes[i + 1 : bisect_right(sizes, size + waste)]):
+                yield None
+                continue
+            for n in range(min(left[size], room // size), 0, -1):
+                if sums[i] >> (room - n * size) & 1:
+                    yield from extend(room - n * size, i, waste, chosen | {size: n})
+
+    for waste in range(min(slack, room) + 1):
+        if any(left[size] > room // size for size in sizes[: bisect_right(sizes, waste)]):
+            break  # one more of these always fits
+        if sums[-1] >> (room - waste) & 1:
+            yield from (None if filling is None else (waste, filling) for filling in extend(room - waste, len(sizes), waste, {}))
+
+
+def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000) -> list[Bins]:
     """Pack items into as few bins as branch-and-bound over bin completions finds.
 
     ``counts`` holds the number of items of each size from 1 to ``capacity``.
@@ -123,7 +125,8 @@ def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000
     the largest item left with an undominated filling, as many bins at a time
     as the stock allows, and a branch ends as soon as its waste rules out fewer
     bins than the incumbent. The search ends at the lower bound, total size
-    over capacity, or after ``nodes`` steps with the best solution so far.
+    over capacity, or after ``nodes`` steps, dead ends included, with the best
+    solution so far.
     """
     total = sum(size * n for size, n in counts.items())
     best = best_fit(counts, capacity)
@@ -136,10 +139,14 @@ def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000
     def choices() -> Iterator[Bins]:
         size = stock.mask.bit_length() - 1
         slack = (fewest - 1) * capacity - total - wasted
-        stock.add(size, -1)
-        ways = _fillings(stock, capacity - size, slack, fillings) if slack >= 0 else []
-        stock.add(size, 1)
-        for waste, filling in ways:
+        if slack < 0:
+            return
+        left = {s: n - (s == size) for s, n in stock.left.items()}
+        for way in _fillings(left, capacity - size, slack):
+            if way is None:
+                yield Bins(0, ())
+                continue
+            waste, filling = way
             sizes = (size, *filling)
             times = min(stock.left[s] // sizes.count(s) for s in set(sizes))
             if waste:
@@ -157,7 +164,7 @@ def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000
     while fewest > least and nodes > 0:
         nodes -= 1
         bins = next(ways, None)
-        fits = bins is not None and wasted + bins.times * (capacity - sum(bins.sizes)) <= (fewest - 1) * capacity - total
+        fits = bins is not None and bins.times and wasted + bins.times * (capacity - sum(bins.sizes)) <= (fewest - 1) * capacity - total
         if not fits:
             if bins is not None:
                 continue
