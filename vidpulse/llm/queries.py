@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vidpulse.llm import exact, mixing, neighbours, packing, quality, secrets, simhash, token_files, url_filter, warc
+from vidpulse.llm import (
+    exact,
+    fill_middle,
+    mixing,
+    neighbours,
+    packing,
+    page_text,
+    quality,
+    secrets,
+    simhash,
+    token_files,
+    url_filter,
+    warc,
+)
 from vidpulse.session import work_dir
 
 KEEP_SCORE = 0.3
@@ -110,3 +123,16 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = page_text.extract_main_text(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "repeated_words")
+
+
+def middles_filled_in(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document was rearranged, and checksums of the outcome and of the text restored from it."""
+    found = fill_middle.fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    restored = F.sha2(fill_middle.restored("output", "form"), 256).alias("restored_sha256")
+    return found.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), restored)
