@@ -10,26 +10,33 @@ from itertools import combinations_with_replacement, product
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from vidpulse.llm import packing, tokens
 
 ENCODER = tokens.Encoder(tokens.tokenizer_path(), most=200)
+TOKENIZER = Tokenizer.from_file(tokens.tokenizer_path())
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text(alphabet=st.one_of(st.sampled_from(" \n\t.,'!aesS1\x1c\x85\xa0\u200b\u3000<|>"), st.characters(exclude_categories=["Cs"])), max_size=30))
 def test_encoder_equals_tokenizer(text):
-    ids = ENCODER._tokenizer.encode(text, add_special_tokens=False).ids
+    ids = TOKENIZER.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ENCODER(text, None), "<u4").tolist() == ids
 
 
 @settings(max_examples=500, deadline=None)
 @given(st.text(alphabet="\n\n\n \taB1.", max_size=12))
 def test_blank_lines_are_encoded_like_the_tokenizer_does(text):
-    ids = ENCODER._tokenizer.encode(text, add_special_tokens=False).ids
+    ids = TOKENIZER.encode(text, add_special_tokens=False).ids
     assert np.frombuffer(ENCODER(text, None), "<u4").tolist() == ids
 
 
+def test_special_tokens_and_marks():
+    for text in ("a <|endoftext|> b", "<|endoftext|>", "no ***, it's### \"so\"... 'twas'", "<|endoftext |> é$$$ x%%%,"):
+        assert np.frombuffer(ENCODER(text, None), "<u4").tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids
+
+
 def check(bins, counts, capacity):
     held = Counter()
     for b in bins:
@@ -62,6 +69,16 @@ def fewest_bins(sizes, capacity):
     return best
 
 
+def test_a_filling_is_also_taken_fewer_times_than_it_fits():
+    assert check(packing.bin_completion({9: 2, 6: 5, 4: 4}, 17), {9: 2, 6: 5, 4: 4}, 17) == 4
+    rng = random.Random(8)
+    for _ in range(60):
+        capacity = rng.randint(8, 20)
+        counts = {size: rng.randint(1, 3) for size in rng.sample(range(2, capacity + 1), 3)}
+        sizes = sorted(Counter(counts).elements(), reverse=True)
+        assert check(packing.bin_completion(counts, capacity), counts, capacity) == fewest_bins(sizes, capacity)
+
+
 def test_bin_completion_finds_the_minimum_of_small_cases():
     rng = random.Random(2)
     cases = [sorted((rng.randint(1, 20) for _ in range(9)), reverse=True) for _ in range(60)]

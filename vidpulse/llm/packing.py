@@ -142,6 +142,7 @@ def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000
         if slack < 0:
             return
         left = {s: n - (s == size) for s, n in stock.left.items()}
+        several = []
         for way in _fillings(left, capacity - size, slack):
             if way is None:
                 yield Bins(0, ())
@@ -152,6 +153,10 @@ def bin_completion(counts: Mapping[int, int], capacity: int, nodes: int = 20_000
             if waste:
                 times = min(times, max(1, slack // waste))
             yield Bins(times, sizes)
+            if times > 1:
+                several.append(sizes)
+        # A filling can also be due fewer times than it fits; the next step offers it again.
+        yield from (Bins(1, sizes) for sizes in several)
 
     def take(bins: Bins, sign: int) -> None:
         nonlocal wasted, used

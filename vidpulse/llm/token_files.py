@@ -86,7 +86,6 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
     path = tokenizer or tokenizer_path()
     source = Carried(docs, id_column, text_column)
     rows = source.df.select(F.col(source.at[id_column]).cast("long").alias("id"), F.col(source.at[text_column]).alias("text"))
-    rows = rows.withColumn("hash", F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, writer = encoder(path), None
@@ -102,7 +101,8 @@ def write_token_files(docs: DataFrame, folder: str, id_column: str = "doc_id", t
             out.close()
             yield pa.RecordBatch.from_pydict({"path": [name]})
 
-    ordered = rows.repartitionByRange("id", "hash").sortWithinPartitions("id", "hash")
+    # Only ids are sampled to find the ranges; the texts are read once.
+    ordered = rows.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
     return materialize(ordered.select("id", "text").mapInArrow(write, "path string"))
 
 
