@@ -132,3 +132,17 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark):
     unique = spark.createDataFrame([(1, "river stone"), (3, "River stone"), (5, "river stone")], "doc_id long, text string")
     assert [r.doc_id for r in corpus_pipeline.drop_exact_duplicates(spark, unique, "").orderBy("doc_id").collect()] == [3, 5]
     assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, unique, "").collect()] == [1]
+
+
+def test_pipeline_keeps_columns_named_like_its_own(spark, scratch):
+    names = ["positions", "row_key", "score", "kept", "size", "digest", "others", "n", "target", "text_2"]
+    words = ["river", "stone", "cloud", "paper", "window", "garden", "music", "winter"]
+    rows = [(i, " ".join(words[(i * k) % 8] for k in range(1, 9 + i)), "ab"[i % 2], *(f"{name} {i}" for name in names)) for i in range(40)]
+    docs = spark.createDataFrame([*rows, rows[5]], ", ".join(["doc_id long, text string, source string", *(f"{name} string" for name in names)]))
+    spark.createDataFrame([(i, 1) for i in range(40)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch)
+        assert found.columns == docs.columns, name
+        kept = found.collect()
+        assert kept and {tuple(row) for row in kept} <= set(rows), name
+    assert corpus_pipeline.pack(spark, docs, scratch).count() == 41

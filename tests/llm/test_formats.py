@@ -52,6 +52,19 @@ def test_archives_are_plain_gzip(spark, scratch):
     assert content.count(b"WARC/1.1\r\n") == len(PAGES)
 
 
+def test_repeated_ids_give_one_record_a_row(spark, scratch):
+    long, other = "<p>" + "long " * 300, "<p>" + "other " * 300
+    rows = [(1, "http://a/", long), (1, "http://b/", other), (1, "http://c/", long), (2, "http://d/", long), (3, "http://e/", other)]
+    found = warc.read_archives(warc.write_archives(pages(spark, rows), scratch)).collect()
+    assert sorted((r.target_uri, r.refers_to) for r in found) == [
+        ("http://a/", "<urn:page:2>"),
+        ("http://b/", "<urn:page:3>"),
+        ("http://c/", "<urn:page:2>"),
+        ("http://d/", None),
+        ("http://e/", None),
+    ]
+
+
 def test_no_pages(spark, scratch):
     assert warc.read_archives(warc.write_archives(pages(spark, []), scratch)).count() == 0
 

@@ -68,13 +68,11 @@ def write_archives(
         F.col(source.at[url_column]).alias("url"),
         F.coalesce(F.col(source.at[payload_column]).cast("binary"), F.lit(b"")).alias("payload"),
     )
-    digests = materialize(rows.where((F.octet_length("payload") >= revisit_bytes) & F.col("id").isNotNull()).select("id", F.unhex(F.sha2("payload", 256)).alias("digest")))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= revisit_bytes, F.unhex(F.sha2("payload", 256))))
+    digests = materialize(rows.where("digest IS NOT NULL AND id IS NOT NULL").select("id", "digest"))
     first = digests.groupBy("digest").agg(F.max("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    revisits = materialize(digests.join(first, "digest").where("id != refers_to").select("id", "refers_to", "digest").distinct())
-    # Ids that repeat with other payloads are told apart by the digest.
-    joined = rows.join(revisits, "id", "left").withColumn(
-        "refers_to", F.when(F.col("digest").isNotNull() & (F.unhex(F.sha2("payload", 256)) == F.col("digest")), F.col("refers_to"))
-    )
+    revisits = materialize(digests.join(first, "digest").where("id != refers_to").distinct())
+    joined = rows.join(revisits, ["id", "digest"], "left")  # an id can repeat with other payloads
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, size, n = files.new_file(folder, ".warc.gz"), 0, 0
