@@ -13,10 +13,18 @@ from vidpulse.llm import exact, mixing, packing, quality, queries, simhash
 from vidpulse.session import materialize
 
 
+def _apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """The documents with all but the ``used`` columns in one, so that no name clashes, and how to select them again."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in used] or [F.lit(None).alias("none")]
+    back = [F.col(name) if name in used else F.col(f"others.`{name}`").alias(name) for name in docs.columns]
+    return docs.select(*(name for name in docs.columns if name in used), F.struct(*others).alias("others")), back
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
-    scored = quality.score(docs, queries.quality_model(spark, docs, folder))
-    return scored.where(F.col("score") >= queries.KEEP_SCORE).select(*docs.columns)
+    texts, columns = _apart(docs, "doc_id", "text", "n_chars")
+    scored = quality.score(texts, queries.quality_model(spark, texts, folder))
+    return scored.where(F.col("score") >= queries.KEEP_SCORE).select(*columns)
 
 
 def _with_row_key(docs: DataFrame, first: Column) -> DataFrame:
@@ -32,21 +40,24 @@ def _with_row_key(docs: DataFrame, first: Column) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the largest id, of each group of equal texts."""
-    keyed = _with_row_key(docs, F.col("doc_id").isNotNull())
-    return exact.exact_duplicates(keyed, id_column="row_key").where("kept").select(*docs.columns)
+    texts, columns = _apart(docs, "doc_id", "text")
+    keyed = _with_row_key(texts, F.col("doc_id").isNotNull())
+    return exact.exact_duplicates(keyed, id_column="row_key").where("kept").select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, the one with the smallest id, of each group of near duplicates."""
-    keyed = _with_row_key(docs, F.col("doc_id").isNull())
+    texts, columns = _apart(docs, "doc_id", "text")
+    keyed = _with_row_key(texts, F.col("doc_id").isNull())
     groups = simhash.near_duplicates(keyed, id_column="row_key", shingle=3, max_bits=2)
     dropped = groups.where(F.col("row_key") != F.col("component_id")).select("row_key")
-    return keyed.join(dropped, "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(dropped, "row_key", "left_anti").select(*columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Bring sources to their target weights: documents are left out or repeated, in the order of training."""
-    return mixing.in_training_order(mixing.curriculum(docs)).select(*docs.columns)
+    texts, columns = _apart(docs, "doc_id", "text", "source")
+    return mixing.in_training_order(mixing.curriculum(texts)).select(*columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
