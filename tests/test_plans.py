@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from vidpulse.operators import gold, snapshots
+from vidpulse.operators import gold, quality, snapshots
 from vidpulse.plans import queries
 
 
@@ -72,6 +72,13 @@ def test_topic_json_parsed_once_per_record(spark):
     assert text.count("from_json(") == 1
 
 
+def test_validation_parses_once_whatever_is_filtered(spark):
+    topic = spark.read.parquet(f"{data_dir('odd')}/topic_messages.parquet")
+    for split in (quality.quarantined(topic), quality.well_formed(topic)):
+        text = split._jdf.queryExecution().optimizedPlan().toString()
+        assert text.count("parseJson") == 1 and text.count("from_json(") <= 1
+
+
 def test_only_name_normaliser_uses_python(spark):
     text = plan(queries.channel_name_variants(spark, data_dir("odd")))
     assert "ArrowEvalPython" in text

@@ -133,8 +133,32 @@ def test_poll_health_matches_python(spark):
             acc[1] += not ok
             acc[2] += ok and not readable
             items = doc.get("items") if readable else None
-            acc[3] += ok and readable and (not isinstance(items, list) or len(items) == 0)
+            acc[3] += ok and readable and (items is None or items == [])
             acc[4] += len(items) if ok and readable and isinstance(items, list) else 0
             acc[5] += (r.landed_at - r.polled_at).total_seconds() > 60
         got = {(r.hour, r.region): list(r[2:]) for r in quality.poll_health_hourly(polls).collect()}
         assert got == want
+
+
+def test_poll_health_of_odd_bodies(spark):
+    """Bodies made up for the test: repeated members, text after the object, items that are no list."""
+    bodies = {
+        '{"items":[1],"items":[1,2]}': (0, 0, 2),
+        '{"items":[1]} x': (1, 0, 0),
+        '{"items":[1]}, {"items":[1]}': (1, 0, 0),
+        '{"items":[1]}, null': (1, 0, 0),
+        '{"items":5}': (0, 0, 0),
+        '{"items":null}': (0, 1, 0),
+        '\n {"items": []}': (0, 1, 0),
+        "{}": (0, 1, 0),
+        "[1]": (1, 0, 0),
+        "": (1, 0, 0),
+    }
+    rows = [(i, str(i), 200, body) for i, body in enumerate(bodies)]
+    polls = spark.createDataFrame(rows, "poll_id long, region string, http_status int, body string").selectExpr(
+        "*", "timestamp'2025-06-02 10:00:00' AS polled_at", "timestamp'2025-06-02 10:00:01' AS landed_at"
+    )
+    found = {bodies_key: None for bodies_key in bodies}
+    for row in quality.poll_health_hourly(polls).collect():
+        found[rows[int(row.region)][3]] = (row.unreadable, row.empty, row["items"])
+    assert found == bodies

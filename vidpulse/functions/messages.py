@@ -97,6 +97,14 @@ def parsed_document(value) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), as_col(value).cast("string"), F.lit(",null]")))
 
 
+def is_one_object(value, doc) -> Column:
+    """True if the text, of which ``doc`` is the ``parsed_document``, is exactly one JSON object."""
+    # Valid JSON whose first non-blank character is "{" is an object; the closing null must follow it.
+    closed = F.schema_of_variant(F.variant_get(as_col(doc), "$[1]", "variant")) == "VOID"
+    alone = F.variant_get(as_col(doc), "$[2]", "variant").isNull()
+    return as_col(value).cast("string").rlike(r"^\s*\{") & F.coalesce(closed, F.lit(False)) & alone
+
+
 def validation_reason(value, doc=None) -> Column:
     """First reason a message fails validation, or ``ok``.
 
@@ -108,10 +116,6 @@ def validation_reason(value, doc=None) -> Column:
     """
     raw = as_col(value).cast("string")
     doc = parsed_document(value) if doc is None else as_col(doc)
-    # Valid JSON whose first non-blank character is "{" is an object; the closing null must follow it.
-    closed = F.schema_of_variant(F.variant_get(doc, "$[1]", "variant")) == "VOID"
-    alone = F.variant_get(doc, "$[2]", "variant").isNull()
-    is_object = raw.rlike(r"^\s*\{") & F.coalesce(closed, F.lit(False)) & alone
     vid = _member_type(doc, "video_id")
 
     def bad(counter: str) -> Column:
@@ -120,7 +124,7 @@ def validation_reason(value, doc=None) -> Column:
 
     return (
         F.when(~F.is_valid_utf8(raw), F.lit(NOT_UTF8))
-        .when(doc.isNull() | ~is_object, F.lit(NOT_JSON_OBJECT))
+        .when(doc.isNull() | ~is_one_object(raw, doc), F.lit(NOT_JSON_OBJECT))
         .when(vid.isNull() | (vid != "STRING"), F.lit(MISSING_VIDEO_ID))
         .when(bad("viewCount") | bad("likeCount"), F.lit(BAD_COUNTER))
         .otherwise(F.lit(OK))

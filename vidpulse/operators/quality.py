@@ -13,7 +13,7 @@ from vidpulse.functions import (
     seconds_between,
     validation_reason,
 )
-from vidpulse.functions.messages import OK, decode_into_columns, message_text, one_object, parsed_document
+from vidpulse.functions.messages import OK, decode_into_columns, is_one_object, message_text, one_object, parsed_document
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 from vidpulse.session import accept_repeated_members, materialize
 
@@ -24,10 +24,15 @@ def decode_topic(topic: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def with_reason(topic: DataFrame) -> DataFrame:
-    """Add the validation ``reason``; the JSON is parsed once, in its own projection."""
+    """Add the validation ``reason``; the JSON is parsed once per record.
+
+    Document and reason come from generators, below which the optimizer pushes no
+    filter on them. It would repeat the parse for every condition.
+    """
     accept_repeated_members(topic.sparkSession)
-    parsed = topic.withColumn("_doc", parsed_document("value"))
-    return parsed.withColumn("reason", validation_reason("value", "_doc")).drop("_doc")
+    parsed = topic.select("*", F.inline(F.array(F.struct(parsed_document("value").alias("_doc")))))
+    reason = F.struct(validation_reason("value", "_doc").alias("reason"))
+    return parsed.select(*topic.columns, F.inline(F.array(reason)))
 
 
 def message_validation_report(topic: DataFrame) -> DataFrame:
@@ -154,29 +159,36 @@ def silver_key_audit(silver: DataFrame) -> DataFrame:
 def poll_health_hourly(polls: DataFrame) -> DataFrame:
     """Per hour and region: polls, failures, unreadable and empty bodies, items, late landings.
 
-    The body is parsed once into a variant (its own projection); a valid
-    document whose first non-blank character is ``{`` is an object, and the
-    ``items`` array is read from the variant once.
+    A body is readable if it is exactly one JSON object. Its ``items`` are empty if
+    they are absent, null or an array without elements.
     """
-    ok = F.col("http_status") == 200
+    accept_repeated_members(polls.sparkSession)
+    late = (F.unix_micros("landed_at") - F.unix_micros("polled_at")) > F.lit(60_000_000)
     parsed = polls.select(
         hour_bucket("polled_at").alias("hour"),
         "region",
-        ok.alias("_ok"),
-        ((F.unix_micros("landed_at") - F.unix_micros("polled_at")) > F.lit(60_000_000)).alias("_late"),
-        (F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^\s*\{")).alias("_readable"),
-        F.try_variant_get(F.try_parse_json("body"), "$.items", "array<variant>").alias("_items"),
+        "body",
+        (F.col("http_status") == 200).alias("_ok"),
+        late.alias("_late"),
+        F.inline(F.array(F.struct(parsed_document("body").alias("_doc")))),
+    )
+    items = F.variant_get("_doc", "$[0].items", "variant")
+    read = F.struct(
+        is_one_object("body", "_doc").alias("_readable"),
+        F.schema_of_variant(items).alias("_type"),
+        F.coalesce(F.size(F.try_variant_get("_doc", "$[0].items", "array<variant>")), F.lit(0)).alias("_size"),
     )
-    n_items = F.coalesce(F.size("_items"), F.lit(0))
+    opened = parsed.select("hour", "region", "_ok", "_late", F.inline(F.array(read)))
     readable_ok = F.col("_ok") & F.col("_readable")
-    flagged = parsed.select(
+    none_listed = F.col("_type").isNull() | (F.col("_type") == "VOID") | (F.startswith("_type", F.lit("ARRAY")) & (F.col("_size") == 0))
+    flagged = opened.select(
         "hour",
         "region",
         "_ok",
         "_late",
         (F.col("_ok") & ~F.col("_readable")).alias("_unreadable"),
-        (readable_ok & (F.col("_items").isNull() | (F.size("_items") == 0))).alias("_empty"),
-        F.when(readable_ok, n_items).otherwise(0).alias("_n_items"),
+        (readable_ok & none_listed).alias("_empty"),
+        F.when(readable_ok, F.col("_size")).otherwise(0).alias("_n_items"),
     )
 
     def count_if(c: str):

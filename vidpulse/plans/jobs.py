@@ -22,7 +22,7 @@ from vidpulse.operators.responses import bodies_to_snapshots
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE_FIELDS, GOLD_TABLES
 from vidpulse.session import materialize, use_utc
-from vidpulse.sources.bronze import append_bronze, bronze_parts, read_bronze
+from vidpulse.sources.bronze import append_bronze, bronze_parts, read_bronze, remove_rows
 from vidpulse.sources.buckets import BUCKETS, bucket_of, write_buckets
 from vidpulse.sources.tables import (
     append_table,
@@ -333,20 +333,29 @@ def extend_title_history(
     record_marks(spark, marks, state_path)
 
 
-def erase_videos(spark: SparkSession, videos: DataFrame, tables: dict[str, str]) -> list[tuple[str, int, int]]:
+def erase_videos(
+    spark: SparkSession, videos: DataFrame, tables: dict[str, str], bronze: dict[str, str] = {}
+) -> list[tuple[str, int, int]]:
     """Erase every row of the given ``video_id``s from tables (name to path); rows erased and left per table.
 
-    Each table is replaced, so no file of it holds an erased row afterwards. The
-    rows that stay are written to the shared working folder first and remain
-    there until ``session.drop_materialized``, should the replacement be cut short.
+    ``bronze`` names the tables with one folder per writer, of which all are
+    cleared (see ``sources.bronze.remove_rows``). Every other table is replaced
+    in its own layout, buckets included, so no file of it holds an erased row
+    afterwards. The rows that stay are written to the shared working folder first
+    and remain there until ``session.drop_materialized``, should the replacement be
+    cut short.
     """
-    counts = []
-    videos = videos.select("video_id").where("video_id is not null").distinct()
+    videos = materialize(videos.select("video_id").where("video_id is not null").distinct())
+
+    def without(rows: DataFrame) -> DataFrame:
+        return rows.join(videos, "video_id", "left_anti")
+
+    counts = [(name, *remove_rows(spark, path, without)) for name, path in bronze.items()]
     for name, path in tables.items():
         table = read_table(spark, path, merge_schema=True)
         before = table.count()
-        left = materialize(table.join(videos, "video_id", "left_anti").select(*table.columns))
-        overwrite_table(left, path)
+        left = materialize(without(table).select(*table.columns))
+        overwrite_table(left, path, partition_by=("bucket",) if "bucket" in table.columns else ())
         after = left.count()
         counts.append((name, before - after, after))
     return counts

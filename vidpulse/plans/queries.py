@@ -261,12 +261,12 @@ def rebuild_from_bodies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def erase_channel(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All rows of one channel's videos erased from copies of the four tables that hold them; Gold is rebuilt."""
     lake = Lake(work_dir(spark, "erase_channel"))
-    tables = {name: lake.table(name) for name in ("bronze_history", "silver_changelog", "title_history")}
-    tables["silver_current"] = lake.silver
+    tables = {"silver_current": lake.silver, "silver_changelog": lake.table("changes"), "title_history": lake.table("titles")}
     for name, path in tables.items():
         overwrite_table(load(spark, sf_dir, name), path)
+    append_bronze(spark, load(spark, sf_dir, "bronze_history"), lake.bronze)
     owned = load(spark, sf_dir, "video_channels").where(F.col("channel_id") == "UCMKDj8U9BPZ6PUQKyYdCO")
-    counts = jobs.erase_videos(spark, owned, tables)
+    counts = jobs.erase_videos(spark, owned, tables, {"bronze_history": lake.bronze})
     jobs.refresh_gold(spark, lake)
     return spark.createDataFrame(counts, "table_name string, rows_erased bigint, rows_left bigint")
 

@@ -9,8 +9,8 @@ SELECT hour, region,
        count(*) FILTER (WHERE http_status <> 200) AS failed,
        count(*) FILTER (WHERE http_status = 200 AND j IS NULL) AS unreadable,
        count(*) FILTER (WHERE http_status = 200 AND j IS NOT NULL
-                          AND (json_type(j, '$.items') IS DISTINCT FROM 'ARRAY'
-                               OR json_array_length(j, '$.items') = 0)) AS empty,
+                          AND (coalesce(json_type(j, '$.items'), 'NULL') = 'NULL'
+                               OR json_type(j, '$.items') = 'ARRAY' AND json_array_length(j, '$.items') = 0)) AS empty,
        CAST(coalesce(sum(CASE WHEN http_status = 200 AND j IS NOT NULL AND json_type(j, '$.items') = 'ARRAY'
                               THEN json_array_length(j, '$.items') ELSE 0 END), 0) AS BIGINT) AS items,
        count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(polled_at) > 60000000) AS late_landings

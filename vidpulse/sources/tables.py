@@ -41,8 +41,8 @@ def read_table(
     return reader.load(path)
 
 
-def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Replace a table's rows and schema.
+def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+    """Replace a table's rows and schema, also in folders of ``partition_by`` that get no rows.
 
     Never point ``path`` at a table that ``df`` itself reads: Parquet deletes the
     old files before the plan has read them.
@@ -50,7 +50,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer = df.write.format(fmt).mode("overwrite")
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
-    writer.save(path)
+    writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static").save(path)
 
 
 def append_table(
