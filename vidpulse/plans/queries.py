@@ -21,14 +21,14 @@ from vidpulse.functions import encode_message
 from vidpulse.functions.messages import decode_into_columns
 from vidpulse.operators import chart, channels, forecast, gold, growth, quality, regions, responses, snapshots
 from vidpulse.operators.observations import view_growth as _view_growth
-from vidpulse.plans import jobs
+from vidpulse.plans import gold_runs, jobs
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE, BRONZE_FIELDS, MESSAGE, MESSAGE_FIELDS
 from vidpulse.session import use_utc, work_dir
 from vidpulse.sources.bronze import append_bronze, compact_bronze as _compact_bronze, read_bronze
 from vidpulse.sources.buckets import write_buckets
 from vidpulse.sources.messages import TopicSource, spread, write_messages
-from vidpulse.sources.tables import compact_catalog_table, overwrite_table, read_table, table_location
+from vidpulse.sources.tables import append_table, compact_catalog_table, overwrite_table, read_table, table_location
 from vidpulse.streaming import ingest, silver, state
 
 BATCH = {"availableNow": True}
@@ -72,6 +72,17 @@ def channel_performance(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, lake.gold("channel_performance"))
 
 
+def incremental_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Gold kept current by adding each Silver run's rows: the figures of every channel after each run that changed it."""
+    lake = Lake(work_dir(spark, "incremental_gold"))
+    rows = load(spark, sf_dir, "silver_current")
+    newest = rows.agg(F.max("ingestion_time")).first()[0]
+    for run in (F.col("ingestion_time") < newest, F.col("ingestion_time") == newest):  # the past, then one more run
+        append_table(rows.where(run), lake.silver)
+        gold_runs.update_gold(spark, lake)
+    return gold_runs.channel_runs(spark, lake)
+
+
 def trending_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold: Silver's videos in six display columns, unranked; written, then read back."""
     lake = Lake(work_dir(spark, "trending_leaderboard"))
