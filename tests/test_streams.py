@@ -16,7 +16,7 @@ from vidpulse.plans.lake import Lake
 from vidpulse.schemas import MESSAGE_FIELDS
 from vidpulse.sources.messages import TopicSource
 from vidpulse.sources.tables import read_table
-from vidpulse.streaming import ingest, state
+from vidpulse.streaming import exits, ingest, state
 
 ONCE = {"availableNow": True}
 
@@ -225,3 +225,35 @@ def test_folded_changelog_reads_the_same(spark, scratch):
         assert got == want
     assert sorted(os.listdir(folded + "_folded")) == ["1", "3"]
     assert read_changelog(spark, folded).count() < read_changelog(spark, plain).count()
+
+
+def test_chart_exits_are_reported_once_across_restarts(spark, scratch):
+    """Made-up stays; the records of one arrive half a day late, and an observation is repeated."""
+    landing = os.path.join(scratch, "landing")
+    lake = Lake(os.path.join(scratch, "lake"))
+    source = TopicSource(fmt="parquet", path=landing)
+    batches = [
+        [("a", "02 10:00:00"), ("a", "02 11:00:00"), ("b", "02 10:00:00"), ("b", "02 11:00:01"), (None, "09 00:00:00"), ("c", "02 20:00:00")],
+        [("a", "02 10:30:00"), ("a", "02 11:00:00"), ("c", "02 21:00:00")],
+        [("c", "03 12:00:00"), ("d", "yesterday")],
+        [("c", "03 12:00:01")],
+        [("e", "20 00:00:00")],
+    ]
+    day = "2025-06-"
+    want = [
+        [],
+        [],
+        [("b", "02 10:00:00", "02 10:00:00", 1)],
+        [("a", "02 10:00:00", "02 11:00:00", 3)],
+        [("b", "02 11:00:01", "02 11:00:01", 1), ("c", "02 20:00:00", "02 21:00:00", 2), ("c", "03 12:00:00", "03 12:00:01", 2)],
+    ]
+    seen = []
+    for batch, more in zip(batches, want):
+        rows = spark.createDataFrame([(video, day + at) for video, at in batch], "video_id string, ingested_at string")
+        values = rows.select(F.to_json(F.struct("*")).cast("binary").alias("value"))
+        values.coalesce(1).write.mode("append").parquet(landing)
+        for _ in range(2):  # the second start finds nothing new
+            exits.chart_exits(spark, source, lake.table("x"), lake.checkpoint("x"), ONCE).awaitTermination()
+        seen += [(video, day + start, day + end, n) for video, start, end, n in more]
+        found = read_table(spark, lake.table("x")).selectExpr("video_id", "string(entered_at)", "string(left_at)", "observations")
+        assert sorted(tuple(row) for row in found.collect()) == sorted(seen)

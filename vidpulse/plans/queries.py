@@ -29,7 +29,7 @@ from vidpulse.sources.bronze import append_bronze, compact_bronze as _compact_br
 from vidpulse.sources.buckets import write_buckets
 from vidpulse.sources.messages import TopicSource, spread, write_messages
 from vidpulse.sources.tables import append_table, compact_catalog_table, overwrite_table, read_table, table_location
-from vidpulse.streaming import ingest, silver, state
+from vidpulse.streaming import exits, ingest, silver, state
 
 BATCH = {"availableNow": True}
 
@@ -340,6 +340,13 @@ def stream_dedup_snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, lake.bronze).select(*MESSAGE_FIELDS)
 
 
+def stream_chart_exits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stay on the chart that the topic stream has seen end."""
+    lake = Lake(work_dir(spark, "stream_chart_exits"))
+    exits.chart_exits(spark, topic(spark, sf_dir), lake.table("exits"), lake.checkpoint("exits"), BATCH).awaitTermination()
+    return read_table(spark, lake.table("exits"))
+
+
 def stream_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each video's newest message, kept as streaming state."""
     lake = Lake(work_dir(spark, "stream_latest_state"))
