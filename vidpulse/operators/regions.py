@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vidpulse.functions import day_bucket
+from vidpulse.functions.counters import integer_or_null
 from vidpulse.operators.responses import listed_videos
 from vidpulse.session import materialize
 
@@ -65,3 +69,30 @@ def region_overlap(responses: DataFrame) -> DataFrame:
         union.alias("union_videos"),
         (F.col("shared_videos") / union).cast("double").alias("jaccard"),
     )
+
+
+def region_channel_cube(responses: DataFrame) -> DataFrame:
+    """Listings, distinct videos and their views by day, region and channel, with every subtotal.
+
+    ``by_day``, ``by_region`` and ``by_channel`` tell a subtotal from a group of null
+    values. Each video counts with its largest views in the group, so it is part of
+    all eight groupings first; what these add up to is then a plain sum.
+    """
+    items = responses.select(F.to_date(day_bucket("polled_at")).alias("day"), "region", F.explode("items").alias("item"))
+    listed = items.where("item.id IS NOT NULL").select(
+        "day",
+        "region",
+        F.col("item.snippet.channelTitle").alias("channel"),
+        F.col("item.id").alias("video_id"),
+        integer_or_null("item.statistics.viewCount").alias("seen"),
+    )
+    keys = ["day", "region", "channel"]
+    # One row per day, region, channel and video first: eight times as many are fewer than eight times all listings.
+    listed = listed.groupBy(*keys, "video_id").agg(F.count("*").alias("listings"), F.max("seen").alias("seen"))
+    sets = [[*(key for key, used in zip(keys, chosen) if used), "video_id"] for chosen in product((True, False), repeat=3)]
+    videos = listed.groupingSets([[F.col(c) for c in some] for some in sets], *keys, "video_id").agg(
+        *((F.grouping(key) == 0).alias(f"by_{key}") for key in keys), F.sum("listings").alias("listings"), F.max("seen").alias("seen")
+    )
+    return videos.groupBy(*(f"by_{key}" for key in keys), *keys).agg(
+        F.sum("listings").alias("listings"), F.count("video_id").alias("videos"), F.sum(F.coalesce("seen", F.lit(0))).alias("views")
+    )

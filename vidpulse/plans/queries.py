@@ -19,7 +19,19 @@ from pyspark.sql.types import StructType
 
 from vidpulse.functions import encode_message
 from vidpulse.functions.messages import decode_into_columns
-from vidpulse.operators import chart, channels, forecast, gold, growth, quality, regions, responses, snapshots
+from vidpulse.operators import (
+    channels,
+    chart,
+    forecast,
+    gold,
+    growth,
+    quality,
+    regions,
+    responses,
+    snapshots,
+    summaries,
+    titles,
+)
 from vidpulse.operators.observations import view_growth as _view_growth
 from vidpulse.plans import gold_runs, jobs
 from vidpulse.plans.lake import Lake
@@ -455,6 +467,23 @@ def video_title_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, lake.table("title_history")).drop("bucket")
 
 
+def snapshot_title_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every Bronze snapshot with the title and channel that its video had then."""
+    return titles.titles_as_of(load(spark, sf_dir, "bronze_history"), load(spark, sf_dir, "title_history"))
+
+
+def distinct_videos_any_period(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Distinct charting videos of every period of days, from a stored table of hourly summaries."""
+    lake = Lake(work_dir(spark, "distinct_videos_any_period"))
+    append_table(summaries.hourly_summaries(load(spark, sf_dir, "bronze_history")), lake.table("hourly_videos"))
+    return summaries.distinct_videos(read_table(spark, lake.table("hourly_videos")))
+
+
+def region_channel_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Charting videos and their views by day, region and channel, with all subtotals."""
+    return regions.region_channel_cube(load(spark, sf_dir, "response_batches"))
+
+
 def merge_title_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The given title history with the Bronze batches after 2025-06-20 00:00 UTC merged in."""
     lake = Lake(work_dir(spark, "merge_title_history"))
