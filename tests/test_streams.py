@@ -16,7 +16,7 @@ from vidpulse.plans.lake import Lake
 from vidpulse.schemas import MESSAGE_FIELDS
 from vidpulse.sources.messages import TopicSource
 from vidpulse.sources.tables import read_table
-from vidpulse.streaming import exits, ingest, state
+from vidpulse.streaming import exits, ingest, losses, state
 
 ONCE = {"availableNow": True}
 
@@ -257,3 +257,29 @@ def test_chart_exits_are_reported_once_across_restarts(spark, scratch):
         seen += [(video, day + start, day + end, n) for video, start, end, n in more]
         found = read_table(spark, lake.table("x")).selectExpr("video_id", "string(entered_at)", "string(left_at)", "observations")
         assert sorted(tuple(row) for row in found.collect()) == sorted(seen)
+
+
+def test_lost_polls_are_reported_once_both_streams_are_far_enough(spark, scratch):
+    """Made-up polls and messages; a failed poll counts as progress, and a message two days late as arrived."""
+    lake = Lake(os.path.join(scratch, "lake"))
+    source = TopicSource(fmt="parquet", path=os.path.join(scratch, "topic"))
+    polls = os.path.join(scratch, "polls")
+    listing = '{"items":[{"id":"a"},{"id":"b"},{"id":"a"},{"id":"c"},{"id":"d"},{"id":7},{}]}'
+    steps = [
+        ([(1, "02 10:00:00", 200, listing), (2, "02 10:00:01", 200, '{"items":[{"id":"e"}]}')], [("a", "02 10:00:00"), ("b", "02 11:00:01"), ("c", "02 09:59:59")], []),
+        ([(3, "04 11:00:01", 500, "")], [("d", "02 11:00:00"), ("x", "03 00:00:00")], []),
+        ([(1, "02 10:00:00", 200, listing)], [("x", "04 11:00:00")], []),
+        ([(5, "04 11:00:01", 503, "")], [("x", "04 11:00:01")], [(1, "b"), (1, "c")]),
+        ([(4, "20 00:00:00", 200, "{}")], [("x", "20 00:00:00")], [(2, "e")]),
+    ]
+    want = []
+    for answers, messages, lost in steps:
+        rows = [(i, "US", "2025-06-" + at, status, body) for i, at, status, body in answers]
+        df = spark.createDataFrame(rows, "poll_id long, region string, polled_at string, http_status int, body string")
+        df.withColumn("polled_at", F.col("polled_at").cast("timestamp")).coalesce(1).write.mode("append").parquet(polls)
+        sent = spark.createDataFrame([(video, "2025-06-" + at) for video, at in messages], "video_id string, ingested_at string")
+        sent.select(F.to_json(F.struct("*")).cast("binary").alias("value")).coalesce(1).write.mode("append").parquet(source.path)
+        losses.lost_polls(spark, polls, source, lake.table("x"), lake.checkpoint("x"), ONCE).awaitTermination()
+        want += lost
+        found = read_table(spark, lake.table("x")).collect()
+        assert sorted((row.poll_id, row.video_id) for row in found) == sorted(want)

@@ -41,7 +41,7 @@ from vidpulse.sources.bronze import append_bronze, compact_bronze as _compact_br
 from vidpulse.sources.buckets import write_buckets
 from vidpulse.sources.messages import TopicSource, spread, write_messages
 from vidpulse.sources.tables import append_table, compact_catalog_table, overwrite_table, read_table, table_location
-from vidpulse.streaming import exits, ingest, silver, state
+from vidpulse.streaming import exits, ingest, losses, silver, state
 
 BATCH = {"availableNow": True}
 
@@ -359,6 +359,14 @@ def stream_chart_exits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, lake.table("exits"))
 
 
+def stream_lost_polls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every video that a poll listed and that did not reach the topic within an hour."""
+    lake = Lake(work_dir(spark, "stream_lost_polls"))
+    bodies, checkpoint = table_path(sf_dir, "poll_responses"), lake.checkpoint("losses")
+    losses.lost_polls(spark, bodies, topic(spark, sf_dir), lake.table("losses"), checkpoint, BATCH).awaitTermination()
+    return read_table(spark, lake.table("losses"))
+
+
 def stream_latest_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each video's newest message, kept as streaming state."""
     lake = Lake(work_dir(spark, "stream_latest_state"))
