@@ -93,7 +93,7 @@ class Encoder:
     token are encoded as they are. At most twice ``most`` words are remembered.
     """
 
-    def __init__(self, path: str, most: int = 750_000):
+    def __init__(self, path: str, most: int = 350_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # one task, one core
         from tokenizers import Tokenizer
 
