@@ -387,3 +387,23 @@ def message_field_inventory(topic: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("messages"), F.min("broker_time").alias("first_seen"), F.max("broker_time").alias("last_seen"))
         .withColumn("in_schema", F.col("name").isin(*MESSAGE_FIELDS))
     )
+
+
+def silver_checks(silver: DataFrame, most: float = 0.01) -> DataFrame:
+    """How many Silver rows fail each check, and whether these are at most the share ``most`` of all rows.
+
+    One row per check, also where nothing fails. All rows of a repeated video fail.
+    """
+    videos = silver.groupBy("video_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("channel").isNull()).alias("no_channel"), F.count_if(F.col("viewCount").isNull()).alias("no_views")
+    )
+    known = F.col("video_id").isNotNull()
+    failed = {
+        "missing_video_id": F.sum(F.when(~known, F.col("rows"))),
+        "repeated_video_id": F.sum(F.when(known & (F.col("rows") > 1), F.col("rows"))),
+        "missing_channel": F.sum("no_channel"),
+        "missing_views": F.sum("no_views"),
+    }
+    counts = videos.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("all"), *(F.coalesce(n, F.lit(0)).alias(name) for name, n in failed.items()))
+    each = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("failed_rows"), (F.col(name) <= F.col("all") * most).alias("passed")) for name in failed]
+    return counts.select(F.inline(F.array(*each)))

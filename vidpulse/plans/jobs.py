@@ -359,3 +359,32 @@ def erase_videos(
         after = left.count()
         counts.append((name, before - after, after))
     return counts
+
+
+def repair_bad_batches(
+    spark: SparkSession, lake: Lake, since: dt.datetime, until: dt.datetime, now: dt.datetime | None = None
+) -> list[tuple[str, int]]:
+    """Take the Bronze rows processed from ``since`` up to before ``until`` out of Bronze and Silver, then rebuild Gold.
+
+    A video that so loses its last Silver row gets its earliest snapshot among the
+    Bronze rows that stay, if there is one; no other video is added. Returns the rows
+    per Gold table. The streams that write to Bronze must be stopped (see
+    ``sources.bronze.remove_rows``).
+
+    Silver is replaced before Bronze, and its new rows are written to the shared working
+    folder first. A repair that was cut short can be run again; a finished one then changes nothing.
+    """
+    use_utc(spark)
+    bad = F.coalesce(F.col("processing_time") >= F.lit(since).cast("timestamp"), F.lit(False)) & (
+        F.col("processing_time") < F.lit(until).cast("timestamp")
+    )
+    silver = read_table(spark, lake.silver, lake.fmt)
+    good = silver.where(~bad)
+    lost = snapshots.new_rows(good, silver.where(bad).select("video_id").distinct())
+    if not silver.where(bad).isEmpty():
+        bronze = read_bronze(spark, lake.bronze, lake.fmt).where(~bad)
+        theirs = bronze.join(lost, snapshots.key_match(bronze, lost, snapshots.KEYS), "left_semi")
+        repaired = good.unionByName(snapshots.silver_candidates(theirs, run_time(now)))
+        overwrite_table(materialize(repaired), lake.silver, lake.fmt)
+    remove_rows(spark, lake.bronze, lambda rows: rows.where(~bad))
+    return refresh_gold(spark, lake)

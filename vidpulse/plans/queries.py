@@ -25,15 +25,17 @@ from vidpulse.operators import (
     forecast,
     gold,
     growth,
+    paces,
     quality,
     regions,
     responses,
+    similarity,
     snapshots,
     summaries,
     titles,
 )
 from vidpulse.operators.observations import view_growth as _view_growth
-from vidpulse.plans import gold_runs, jobs
+from vidpulse.plans import gold_runs, jobs, published_gold, title_index
 from vidpulse.plans.lake import Lake
 from vidpulse.schemas import BRONZE, BRONZE_FIELDS, MESSAGE, MESSAGE_FIELDS
 from vidpulse.session import use_utc, work_dir
@@ -95,6 +97,20 @@ def incremental_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
     return gold_runs.channel_runs(spark, lake)
 
 
+def publish_checked_gold(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """New Gold tables, shown to viewers only if Silver passes its checks; returns the outcome of the checks."""
+    return published_gold.publish_gold(spark, _lake_with_silver(spark, sf_dir, "publish_checked_gold"))
+
+
+def repair_bad_batches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Silver without the snapshots processed on 2025-06-10 (UTC), which are taken out of Bronze too."""
+    lake = _lake_with_silver(spark, sf_dir, "repair_bad_batches")
+    append_bronze(spark, load(spark, sf_dir, "bronze_history"), lake.bronze)
+    day = dt.datetime(2025, 6, 10, tzinfo=dt.timezone.utc)
+    jobs.repair_bad_batches(spark, lake, day, day + dt.timedelta(days=1))
+    return read_table(spark, lake.silver)
+
+
 def trending_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Gold: Silver's videos in six display columns, unranked; written, then read back."""
     lake = Lake(work_dir(spark, "trending_leaderboard"))
@@ -480,6 +496,28 @@ def snapshot_title_as_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     return titles.titles_as_of(load(spark, sf_dir, "bronze_history"), load(spark, sf_dir, "title_history"))
 
 
+def retitle_effect(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hourly view growth of each retitled video in the three days before and after the change."""
+    return titles.retitle_effect(load(spark, sf_dir, "title_history"), load(spark, sf_dir, "bronze_history"))
+
+
+def title_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best titles for each of four searches, answered from a stored index."""
+    index = Lake(work_dir(spark, "title_search")).table("title_index")
+    title_index.write_title_index(load(spark, sf_dir, "silver_current"), index)
+    return title_index.search_titles(spark, index, ["night market", "SÃO live", "東京の夜 remix", "guitar lesson"])
+
+
+def similar_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of videos whose titles have four fifths of their words in common."""
+    return similarity.similar_titles(load(spark, sf_dir, "silver_current"))
+
+
+def charting_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pairs of long-charting videos that have four fifths of their days on the chart in common."""
+    return similarity.charting_together(load(spark, sf_dir, "bronze_history"))
+
+
 def distinct_videos_any_period(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct charting videos of every period of days, from a stored table of hourly summaries."""
     lake = Lake(work_dir(spark, "distinct_videos_any_period"))
@@ -528,6 +566,11 @@ def view_surge_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return growth.view_surge_alerts(load(spark, sf_dir, "bronze_history"))
 
 
+def growth_change_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each video's history cut into stretches of steady view growth."""
+    return paces.growth_change_points(load(spark, sf_dir, "bronze_history"))
+
+
 def velocity_leaderboard(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten videos that gained most in the last 24 hours of data."""
     return growth.velocity_leaderboard(load(spark, sf_dir, "bronze_history"))
