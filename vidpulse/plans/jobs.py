@@ -371,8 +371,9 @@ def repair_bad_batches(
     per Gold table. The streams that write to Bronze must be stopped (see
     ``sources.bronze.remove_rows``).
 
-    Silver is replaced before Bronze, and its new rows are written to the shared working
-    folder first. A repair that was cut short can be run again; a finished one then changes nothing.
+    Silver is replaced before Bronze. A repair that was cut short between the tables can be
+    run again, and doing a finished one again changes nothing. Should the replacement of Silver
+    itself be cut short, all its rows are in the shared working folder, until ``session.drop_materialized``.
     """
     use_utc(spark)
     bad = F.coalesce(F.col("processing_time") >= F.lit(since).cast("timestamp"), F.lit(False)) & (
