@@ -85,6 +85,12 @@ def test_close_pairs_misses_none(spark):
     assert found == {(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 2}
 
 
+def test_close_pairs_are_shuffled_however_small_their_table_looks(spark):
+    """Every fingerprint has many keys, so sending them all through one machine would take its memory."""
+    plan = simhash.close_pairs(spark.range(1000).toDF("print"), 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(7)
     words = [f"w{i}" for i in range(400)]

@@ -94,6 +94,8 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     families of distances agree, which no close pair can miss. Distance obeys
     the triangle inequality, so a pair whose distances to any reference differ
     by more than ``max_bits`` is dropped, and the rest is verified bit by bit.
+    Each fingerprint has many keys, so the table is far larger than the one it
+    comes from: both sides are shuffled, never sent whole to every executor.
     """
     references = References(max_bits)
     at = F.col("print")
@@ -105,7 +107,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     apart = F.greatest(*(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) for c in spots))
     bits = F.bit_count(F.col("a.print").bitwiseXOR(F.col("b.print")))
     met = (F.col("a.key") == F.col("b.key")) & (F.col("a.print") < F.col("b.print")) & (apart <= max_bits) & (bits <= max_bits)
-    return a.join(b, met).select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
+    return a.join(b.hint("merge"), met).select(F.col("a.print").alias("a"), F.col("b.print").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:

@@ -91,7 +91,8 @@ def near_words(words: DataFrame) -> DataFrame:
     once = (F.length("a") < F.length("b")) | ((F.length("a") == F.length("b")) & (F.col("a") < F.col("b")))
     # The third argument ends a comparison as soon as it exceeds one edit.
     near = once & (F.levenshtein("a", "b", 1) == 1)
-    return left.join(right, "signature").where(near).select("a", "n_a", "b", "n_b").distinct()
+    # Signatures are many times larger than the words, so neither side is ever sent whole to every executor.
+    return left.join(right.hint("merge"), "signature").where(near).select("a", "n_a", "b", "n_b").distinct()
 
 
 def _follow(forms: DataFrame) -> DataFrame:
