@@ -283,3 +283,10 @@ def test_lost_polls_are_reported_once_both_streams_are_far_enough(spark, scratch
         want += lost
         found = read_table(spark, lake.table("x")).collect()
         assert sorted((row.poll_id, row.video_id) for row in found) == sorted(want)
+
+
+def test_few_messages_of_a_video_decide_which_polls_lost_it(spark):
+    """A made-up video with a message every three seconds; polls must not be compared with each of them."""
+    seen = spark.range(0, 7200, 3, 1).selectExpr("'a' AS seen_id", "timestamp_seconds(id + 1748858400) AS observed")
+    found = losses.deciding_messages(seen, 3600).selectExpr("span - 485794", "unix_seconds(observed) - 1748858400").collect()
+    assert sorted(map(tuple, found)) == [(-1, 0), (0, 3597), (0, 3600), (1, 7197)]
