@@ -6,6 +6,7 @@ import itertools
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.compare import normalise
 from tests.conftest import data_dir
@@ -34,6 +35,13 @@ def test_no_similar_pair_is_missing(spark):
     assert similarity.similar_members(parts.limit(0)).count() == 0
 
 
+def test_sets_with_few_parts_in_common_do_not_meet(spark):
+    """The first two share three parts, however rare; the last two match."""
+    sets = spark.createDataFrame([(1, list("abcde")), (2, list("abcfg")), (3, list("pqrst")), (4, list("qrst"))], "id int, parts array<string>")
+    keys = [set(row[0]) for row in sets.orderBy("id").select(similarity._meeting_points(F.col("parts"))).collect()]
+    assert not keys[0] & keys[1] and keys[2] & keys[3]
+
+
 def _price(x, y, cut):
     """What a cut costs, from NumPy's own least squares."""
     total = np.sum((y - y.mean()) ** 2)

@@ -5,9 +5,10 @@ The join finds every such pair, however common its parts are:
 
 * Members with the same set are compared once, as one set.
 * Different sets that match share four parts or more. With the parts of every set in
-  one order, rarest first, two shared ones are then among the first few of both
-  sets. So sets meet at pairs of their rarest parts, not at single common ones.
-* Long sets, of which there are few, meet at single parts, as they would have too many pairs.
+  one order, rarest first, four shared ones are then among the first few of both
+  sets. So sets meet at fours of their rarest parts. Few sets that don't match have
+  these in common, even if there are no more parts than the days of a month.
+* Long sets, of which there are few, meet at single parts, as they would have too many fours.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from vidpulse.operators.observations import observations
 from vidpulse.session import materialize
 
 LONG = 30
+TOGETHER = 4  # parts that sets of up to LONG parts meet at
 
 
 def _matches(shared: Column, together: Column) -> Column:
@@ -31,16 +33,20 @@ def _meeting_points(parts: Column) -> Column:
     """Keys of which two matching sets have one in common, given their parts from the rarest on."""
     size = F.size(parts)
     spare = size - F.ceil(size * 4 / 5).cast("int")  # so many parts may be missing in the other set
-    first = F.slice(parts, F.lit(1), spare + 2)
+    first = F.slice(parts, F.lit(1), spare + TOGETHER)
+    places = F.sequence(F.lit(1), F.size(first))
 
-    def with_later(part: Column, i: Column) -> Column:
-        return F.transform(F.slice(first, i + 2, F.size(first)), lambda later: F.xxhash64(part, later))
+    def with_later(chosen: Column) -> Column:
+        later = F.slice(places, chosen["last"] + 1, F.size(first))
+        return F.transform(later, lambda i: F.struct(i.alias("last"), F.xxhash64(chosen["key"], F.get(first, i - 1)).alias("key")))
 
-    pairs = F.flatten(F.transform(first, with_later))
+    fours = F.array(F.struct(F.lit(0).alias("last"), F.lit(0).cast("bigint").alias("key")))
+    for _ in range(TOGETHER):
+        fours = F.flatten(F.transform(fours, with_later))
     singles = F.transform(F.slice(parts, F.lit(1), spare + 1), lambda part: F.xxhash64(part))
     none = F.array().cast("array<bigint>")
     # A set that matches one of more than LONG parts has at least four fifths as many.
-    return F.concat(F.when(size <= LONG, pairs).otherwise(none), F.when(size * 5 >= LONG * 4, singles).otherwise(none))
+    return F.concat(F.when((size <= LONG) & (size >= TOGETHER), fours["key"]).otherwise(none), F.when(size * 5 >= LONG * 4, singles).otherwise(none))
 
 
 def similar_sets(sets: DataFrame) -> DataFrame:
@@ -54,7 +60,8 @@ def similar_sets(sets: DataFrame) -> DataFrame:
     keyed = ordered.select("id", "parts", F.explode(_meeting_points(F.col("parts"))).alias("key"))
     a, b = keyed.toDF("id_a", "parts_a", "key"), keyed.toDF("id_b", "parts_b", "key")
     near_size = F.least(F.size("parts_a"), F.size("parts_b")) * 5 >= F.greatest(F.size("parts_a"), F.size("parts_b")) * 4
-    met = a.join(b, "key").where((F.col("id_a") < F.col("id_b")) & near_size)
+    # Keys are many times larger than the sets they come from, so neither side is ever sent whole to every executor.
+    met = a.join(b.hint("merge"), "key").where((F.col("id_a") < F.col("id_b")) & near_size)
     shared = F.size(F.array_intersect("parts_a", "parts_b")).cast("long")
     counted = met.select("id_a", "id_b", shared.alias("shared"), (F.size("parts_a") + F.size("parts_b") - shared).alias("together"))
     return counted.where(_matches(F.col("shared"), F.col("together"))).distinct()
