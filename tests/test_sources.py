@@ -16,7 +16,7 @@ from vidpulse.plans import jobs
 from vidpulse.schemas import BRONZE_FIELDS, MESSAGE_FIELDS
 from vidpulse.sources.messages import TopicSource, replay_messages, write_messages
 from vidpulse.sources.responses import read_responses
-from vidpulse.sources.tables import read_table
+from vidpulse.sources.tables import compact_table, folder_bytes, read_table
 
 
 def test_read_responses_reads_multiline_files(spark, scratch):
@@ -58,3 +58,13 @@ def test_dedup_by_key_last_is_latest_snapshot(spark):
     a = snapshots.dedup_by_key(bronze, keep="last")
     b = snapshots.latest_snapshot(bronze)
     assert normalise(a.collect()) == normalise(b.collect())
+
+
+def test_compaction_joins_files_without_dealing_out_their_rows(spark, scratch):
+    small, large = f"{scratch}/small", f"{scratch}/large"
+    spark.range(0, 8000, 1, 8).withColumn("source", F.spark_partition_id()).write.parquet(small)
+    compact_table(spark, small, large, folder_bytes(spark, small) // 2 + 1)
+    rows = spark.read.parquet(large).withColumn("file", F.input_file_name())
+    assert rows.select("id").distinct().count() == rows.count() == 8000
+    assert rows.select("file").distinct().count() == 2
+    assert rows.select("source", "file").distinct().count() == 8  # every small file went into one large one
